@@ -31,6 +31,12 @@ RECORD_COLUMNS = (
     "review_text", "overall", "summary", "unix_review_time", "review_time",
 )
 
+RECORD_SCHEMA = (
+    "delivery_seq bigint, arrived_at timestamp, review_id bigint, reviewer_id string, asin string, "
+    "reviewer_name string, helpful array<bigint>, review_text string, overall double, summary string, "
+    "unix_review_time bigint, review_time string"
+)
+
 # Rejection reasons, in the order they are tested.
 REASONS = ("not_json", "not_object", "missing_id", "bad_type", "out_of_range")
 
