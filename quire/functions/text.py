@@ -82,8 +82,8 @@ def _treebank_spacing(sentence: Column) -> Column:
     s = F.regexp_replace(s, "[;@#$%&?!*+=|~^\\[\\](){}<>]", " $0 ")
     s = F.regexp_replace(s, "--", " -- ")
     # Single quotes that open or close a quotation (before clitics are split off).
-    s = F.regexp_replace(s, "(^|(?<=\\s))'(?=\\S)", "' ")
-    s = F.regexp_replace(s, "(?<=\\S)'(?=\\s|$)", " '")
+    s = F.regexp_replace(s, "(^|(?<=\\s))'(?=[^\\s'])", "' ")
+    s = F.regexp_replace(s, "(?<=[^\\s'])'(?=\\s|$)", " '")
     # Clitics: n't, 's, 'm, 'd, 'll, 're, 've.
     s = F.regexp_replace(s, "(?i)(?<=[a-z])(n't)\\b", " $1")
     s = F.regexp_replace(s, "(?i)(?<=[a-z0-9])('(?:s|m|d|ll|re|ve))\\b", " $1")
