@@ -41,9 +41,17 @@ def utc_date(unix_seconds) -> "F.Column":
     return F.date_from_unix_date(F.floor(unix_seconds / 86400).cast("int"))
 
 
-def current_reviews(reviews: DataFrame) -> DataFrame:
-    """The current version of every review (exact repeats collapse)."""
-    return latest_versions(reviews, "review_id", VERSION_ORDER, REVIEW_COLUMNS)
+def current_reviews(reviews: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The current version of every review (exact repeats collapse).
+
+    With ``columns``, only those (plus the id and ordering columns) are read and
+    shuffled; copies sharing an id and ingestion time are identical, so the other
+    columns never decide between versions.
+    """
+    if columns is None:
+        return latest_versions(reviews, "review_id", VERSION_ORDER, REVIEW_COLUMNS)
+    wanted = tuple(dict.fromkeys(("review_id", *VERSION_ORDER, *columns)))
+    return latest_versions(reviews.select(*wanted), "review_id", VERSION_ORDER, wanted)
 
 
 def text_guard(reviews: DataFrame, text_col: str = "review_text", id_col: str = "review_id") -> DataFrame:

@@ -24,8 +24,9 @@ def reviews(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews", *columns)
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.current_reviews(reviews(spark, data_dir))
+def current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current reviews; with ``columns`` only those are read from the table and shuffled."""
+    return corpus.current_reviews(reviews(spark, data_dir), columns or None)
 
 
 def stop_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def review_ascii_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.sentence_table(current(spark, data_dir), "review_id", "review_text")
+    return analysis.sentence_table(current(spark, data_dir, "review_text"), "review_id", "review_text")
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,20 +119,20 @@ def stem_bags_of(current_rows: DataFrame, stops: DataFrame, keep: tuple[str, ...
 
 
 def review_stem_bags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stem_bags_of(current(spark, data_dir), stop_set(spark, data_dir))
+    return stem_bags_of(current(spark, data_dir, "review_text"), stop_set(spark, data_dir))
 
 
 def review_bags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.analysed_bags(current(spark, data_dir), "review_id", "review_text",
+    return analysis.analysed_bags(current(spark, data_dir, "review_text"), "review_id", "review_text",
                                   stop_set(spark, data_dir), lexicon(spark, data_dir))
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.orphan_products(current(spark, data_dir), read_table(spark, data_dir, "products", "asin"))
+    return corpus.orphan_products(current(spark, data_dir, "asin"), read_table(spark, data_dir, "products", "asin"))
 
 
 def late_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.late_report(current(spark, data_dir))
+    return corpus.late_report(current(spark, data_dir, "unix_review_time"))
 
 
 def documents_keyed_sample(spark: SparkSession, data_dir: str) -> DataFrame:

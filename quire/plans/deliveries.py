@@ -54,7 +54,7 @@ def upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term ids that change when the vocabulary is refitted after the merge."""
     stops = stop_set(spark, data_dir)
-    old = vocabulary_fit(stem_bags_of(current(spark, data_dir), stops), VOCAB_SIZE, MIN_DF)
+    old = vocabulary_fit(stem_bags_of(current(spark, data_dir, "review_text"), stops), VOCAB_SIZE, MIN_DF)
     new = vocabulary_fit(stem_bags_of(corpus.current_reviews(merged_reviews(spark, data_dir)), stops), VOCAB_SIZE, MIN_DF)
     return vocabulary_diff(old, new)
 

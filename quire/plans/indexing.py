@@ -22,7 +22,7 @@ MIN_DF = 2.0
 
 
 def review_bags_with(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    return stem_bags_of(current(spark, data_dir), stop_set(spark, data_dir), keep=keep)
+    return stem_bags_of(current(spark, data_dir, "review_text", *keep), stop_set(spark, data_dir), keep=keep)
 
 
 def review_index(spark: SparkSession, data_dir: str, *keep: str) -> features.Index:

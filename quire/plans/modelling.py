@@ -75,7 +75,7 @@ def subset_index(spark: SparkSession, data_dir: str) -> features.Index:
     """The keyed review subset, reduced to current reviews and fully analysed, then indexed."""
     # The keyed sample depends only on review_id, so sampling the current versions
     # equals taking the current versions of the sampled rows.
-    latest = sampling.keyed_sample(current(spark, data_dir), "review_id", SUBSET_FRACTION, SUBSET_SEED)
+    latest = sampling.keyed_sample(current(spark, data_dir, "review_text"), "review_id", SUBSET_FRACTION, SUBSET_SEED)
     bags = analysis.analysed_bags(latest, "review_id", "review_text", stop_set(spark, data_dir),
                                   lexicon(spark, data_dir))
     return features.index_corpus(bags, "review_id", VOCAB_SIZE, MIN_DF)
