@@ -146,3 +146,76 @@ def english_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_stem_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.stem_bags(english_documents(spark, data_dir), "doc_id", "text", stop_set(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for jobs whose
+# result plain SQL can state exactly; tests compare the jobs with them.
+
+# Unicode White_Space as an RE2 character class.
+_WHITE_SPACE_CLASS = "[\\t\\n\\x{0b}\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+
+CURRENT_REVIEWS_SQL = """
+SELECT review_id, reviewer_id, asin, reviewer_name, helpful, review_text, overall, summary,
+       unix_review_time, review_time, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY review_id
+        ORDER BY ingested_at DESC, review_text DESC NULLS LAST, overall DESC NULLS LAST) AS rn
+      FROM reviews)
+WHERE rn = 1
+"""
+
+REVIEW_COUNT_SQL = f"""
+SELECT (SELECT count(*) FROM reviews) AS n_rows,
+       count(*) AS n_reviews,
+       count(*) FILTER (WHERE review_text IS NULL
+                        OR regexp_full_match(review_text, '{_WHITE_SPACE_CLASS}*')) AS n_blank
+FROM ({CURRENT_REVIEWS_SQL})
+"""
+
+TEXT_GUARD_SQL = f"""
+SELECT review_id, coalesce(review_text, '') AS text,
+       review_text IS NULL OR regexp_full_match(review_text, '{_WHITE_SPACE_CLASS}*') AS is_blank
+FROM reviews
+"""
+
+REPEAT_REPORT_SQL = """
+SELECT review_id, sum(copies)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions,
+       max(ingested_at) AS latest_ingested_at
+FROM (SELECT review_id, reviewer_id, asin, reviewer_name, helpful, review_text, overall, summary,
+             unix_review_time, review_time, ingested_at, count(*) AS copies
+      FROM reviews GROUP BY ALL)
+GROUP BY review_id
+HAVING sum(copies) > 1
+"""
+
+ORPHAN_REVIEWS_SQL = f"""
+SELECT c.asin, count(*) AS n_reviews
+FROM ({CURRENT_REVIEWS_SQL}) c
+WHERE c.asin IS NULL OR c.asin NOT IN (SELECT asin FROM products WHERE asin IS NOT NULL)
+GROUP BY c.asin
+"""
+
+LATE_REVIEW_REPORT_SQL = f"""
+SELECT year(make_timestamp(unix_review_time * 1000000))::INTEGER AS review_year,
+       count(*) AS n_reviews,
+       count(*) FILTER (WHERE epoch_us(ingested_at) / 1e6 - unix_review_time > 30 * 86400) AS n_late,
+       floor(max(epoch_us(ingested_at) / 1e6 - unix_review_time) / 86400)::BIGINT AS max_delay_days
+FROM ({CURRENT_REVIEWS_SQL})
+GROUP BY 1
+"""
+
+_KEY_BELOW = "('0x' || substr(md5('42:' || {key}::VARCHAR), 1, 8))::BIGINT < 214748365"
+
+KEYED_DOCUMENT_SAMPLE_SQL = f"""
+SELECT doc_id, lang, n_chars FROM documents WHERE {_KEY_BELOW.format(key='doc_id')}
+"""
+
+REVIEW_SUBSET_SQL = f"""
+SELECT review_id, review_text, overall FROM reviews WHERE {_KEY_BELOW.format(key='review_id')}
+"""
+
+STOP_WORD_SET_SQL = f"""
+SELECT lower(regexp_replace(word, '^{_WHITE_SPACE_CLASS}+|{_WHITE_SPACE_CLASS}+$', '', 'g')) AS word,
+       list_sort(list(DISTINCT list_name)) AS lists
+FROM stop_words
+GROUP BY 1
+"""
