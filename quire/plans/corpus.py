@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import analysis, corpus, inspect, sampling
-from quire.session import new_folder
+from quire.session import new_folder, spread
 from quire.sources.json_lines import read_json_lines, write_json_lines
 from quire.sources.tables import read_table
 
@@ -141,7 +141,9 @@ def documents_keyed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def english_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents", "doc_id", "text", "lang").where(F.col("lang") == "en")
+    """English documents, spread over the cores before their text is analysed."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text", "lang").where(F.col("lang") == "en")
+    return spread(docs.select("doc_id", "text"), "doc_id")
 
 
 def documents_stem_bags(spark: SparkSession, data_dir: str) -> DataFrame:
