@@ -6,9 +6,9 @@ Two analyses are offered:
   row-local, so it runs in one map stage with no shuffle.
 * ``analysed_bags``: fold, split sentences, tokenize, tag parts of speech, keep nouns
   and adjectives, lower-case, stem, drop stop words. Tagging needs a lexicon join
-  (broadcast, after a size check) and per-sentence windows; when the input is already
-  partitioned by its id (as current reviews are), neither the windows nor the final
-  regrouping shuffle again.
+  (broadcast, after a size check) and one context window per document: tokens are
+  shuffled once by document id, and regrouping them into bags needs no further
+  shuffle.
 
 Stop words are compared with stems, not with the words before stemming.
 """
@@ -118,6 +118,8 @@ def pos_tags(tokens: DataFrame, id_col: str, lexicon: DataFrame | None) -> DataF
 
 
 NOUN_OR_ADJECTIVE = "^[JN]"
+# Letters, digits, inner hyphens and apostrophes, with at least one letter.
+CONTENT_WORD = "^(?=.*[a-z])[a-z0-9]+(?:['-][a-z0-9]+)*$"
 
 
 def noun_adjective_words(tagged: DataFrame, id_col: str) -> DataFrame:
@@ -145,8 +147,13 @@ def analysed_bags(docs: DataFrame, id_col: str, text_col: str, stop_set: DataFra
     )
     lex = broadcast_if_small(best_tags(lexicon, docs.sparkSession))
     tagged = tag_tokens(toks, lex, [id_col])
-    kept = F.when(F.col("token").isNotNull() & F.col("tag").rlike(NOUN_OR_ADJECTIVE),
-                  F.struct("sent_pos", "tok_pos", F.lower("token").alias("word")))
+    # A kept word loses an abbreviation's final period ("Mr." gives "mr"); words still
+    # holding other punctuation ("p.m") are not content words and are skipped.
+    word = F.lower(F.regexp_replace(F.col("token"), "\\.$", ""))
+    kept = F.when(
+        F.col("token").isNotNull() & F.col("tag").rlike(NOUN_OR_ADJECTIVE) & word.rlike(CONTENT_WORD),
+        F.struct("sent_pos", "tok_pos", word.alias("word")),
+    )
     grouped = tagged.groupBy(id_col, *keep).agg(F.array_sort(F.collect_list(kept)).alias("kept"))
     words = grouped.select(id_col, *keep, F.transform("kept", lambda s: s["word"]).alias("words"))
     stems = words.select(id_col, *keep, stem_words(F.col("words")).alias("bow"))

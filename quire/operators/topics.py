@@ -6,7 +6,7 @@ topic-term statistics across executors. The model itself is k x vocabulary-size,
 bounded by the vocabulary, and lives on the driver as MLlib's models do.
 
 For repeatable fits the features are laid out in a fixed number of partitions,
-sorted by document id, and persisted so that every fit of a sweep reads the same
+sorted by document id, and checkpointed so that every fit of a sweep reads the same
 layout without recomputing the text analysis.
 """
 
@@ -18,17 +18,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.session import checkpointed
+
 DEFAULT_KS = (5, 10, 20)
 
 
 def fixed_layout(rows: DataFrame, id_col: str, features_col: str, partitions: int) -> DataFrame:
-    """Features in ``partitions`` hash partitions sorted by id, persisted for repeated fits."""
-    return (
+    """Features in ``partitions`` hash partitions sorted by id, checkpointed for repeated fits.
+
+    The layout is written once to the shared checkpoint folder, which cuts the lineage
+    back through the text analysis: a lost executor during the many passes of a fit
+    rereads its partitions instead of recomputing them. The checkpointed table is
+    kept in memory (spilling to disk) for the fits.
+    """
+    laid_out = (
         rows.select(id_col, features_col)
         .repartition(partitions, id_col)
         .sortWithinPartitions(id_col)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    saved = checkpointed(laid_out).persist(StorageLevel.MEMORY_AND_DISK)
+    laid_out.unpersist()
+    return saved
 
 
 def lda_fit(data: DataFrame, k: int = 5, max_iter: int = 10, seed: int = 42,

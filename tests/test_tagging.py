@@ -64,3 +64,22 @@ def test_full_bag_of_the_example_sentence(spark, small):
     got = {r["review_id"]: r["bow"] for r in bags.collect()}
     assert got == {1: ["dragon", "ancient", "castl"], 2: [], 3: []}
     assert bags.select(F.col("bow")).count() == 3
+
+
+def test_full_bags_stay_within_stem_bags(spark, small):
+    stop_words = spark.read.parquet(os.path.join(small, "stop_words.parquet"))
+    lexicon = spark.read.parquet(os.path.join(small, "pos_lexicon.parquet"))
+    stops = analysis.stop_word_set(stop_words)
+    # Made-up review text with abbreviations, times, numbers and hyphenated words.
+    docs = spark.createDataFrame(
+        [(1, "Mr. Knight met Dr. Lee at 3.50 p.m. in the well-known castle. The U.S. edition was great!")],
+        "review_id long, review_text string")
+    full = analysis.analysed_bags(docs, "review_id", "review_text", stops, lexicon).first()["bow"]
+    plain = analysis.stem_bags(docs, "review_id", "review_text", stops).first()["bow"]
+    rest = list(plain)
+    for w in full:
+        assert w == w.lower() and w.isascii()
+        if "-" in w or "'" in w or any(c.isdigit() for c in w):
+            continue
+        assert w in rest, (w, full, plain)
+        rest.remove(w)
