@@ -72,21 +72,16 @@ def _treebank_spacing(sentence: Column) -> Column:
     # Double quotes become `` when opening and '' otherwise.
     s = F.regexp_replace(s, '(^|(?<=[\\s(\\[{<]))"', " `` ")
     s = F.regexp_replace(s, '"', " '' ")
-    # Runs of periods stay together as one token.
-    s = F.regexp_replace(s, "\\.{2,}", " $0 ")
+    # Tokens of their own: runs of periods, double dashes, commas and colons except
+    # between digits (1,000 and 3:50), and other punctuation and symbols.
+    s = F.regexp_replace(s, "\\.{2,}|--|(?<!\\d)[,:]|[,:](?!\\d)|[;@#$%&?!*+=|~^\\[\\](){}<>]", " $0 ")
     # The sentence-final period, possibly followed by closing quotes or brackets.
     s = F.regexp_replace(s, "(?<![.\\s])\\.((?:\\s*(?:''|[')\\]}>]))*\\s*)$", " .$1")
-    # Commas and colons, except between digits (1,000 and 3:50).
-    s = F.regexp_replace(s, "(?<!\\d)[,:]|[,:](?!\\d)", " $0 ")
-    # Other punctuation and symbols are always tokens of their own.
-    s = F.regexp_replace(s, "[;@#$%&?!*+=|~^\\[\\](){}<>]", " $0 ")
-    s = F.regexp_replace(s, "--", " -- ")
     # Single quotes that open or close a quotation (before clitics are split off).
     s = F.regexp_replace(s, "(^|(?<=\\s))'(?=[^\\s'])", "' ")
     s = F.regexp_replace(s, "(?<=[^\\s'])'(?=\\s|$)", " '")
     # Clitics: n't, 's, 'm, 'd, 'll, 're, 've.
-    s = F.regexp_replace(s, "(?i)(?<=[a-z])(n't)\\b", " $1")
-    s = F.regexp_replace(s, "(?i)(?<=[a-z0-9])('(?:s|m|d|ll|re|ve))\\b", " $1")
+    s = F.regexp_replace(s, "(?i)(?<=[a-z])(n't)\\b|(?<=[a-z0-9])('(?:s|m|d|ll|re|ve))\\b", " $1$2")
     s = F.regexp_replace(s, _JOINED_CONTRACTIONS, "$1$3$5$7 $2$4$6$8")
     return s
 
