@@ -100,12 +100,21 @@ class DeliveryBatches:
         before = earlier(spark, self.root, "maxima", batch_id)
         prev_max = before.agg(F.max("max_time")).first()[0] if before is not None else None
         # Largest review time among records that arrived strictly earlier within the
-        # batch: one row per arrival time, ordered in a window bounded by the batch.
-        per_time = timed.groupBy("arrived_at").agg(F.max("unix_review_time").alias("m"))
-        w = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
-        prior = per_time.select(
+        # batch, as a two-level prefix maximum: one row per arrival time, a running
+        # maximum within each arrival hour (hours in parallel), and a running maximum
+        # over the batch's hours (one row per hour).
+        per_time = timed.groupBy("arrived_at").agg(F.max("unix_review_time").alias("m")).withColumn(
+            "hour", F.date_trunc("hour", "arrived_at")
+        )
+        earlier_rows = Window.unboundedPreceding, -1
+        in_hour = Window.partitionBy("hour").orderBy("arrived_at").rowsBetween(*earlier_rows)
+        over_hours = Window.orderBy("hour").rowsBetween(*earlier_rows)
+        hour_prior = per_time.groupBy("hour").agg(F.max("m").alias("hour_max")).select(
+            "hour", F.max("hour_max").over(over_hours).alias("before_hour")
+        )
+        prior = per_time.join(hour_prior, "hour").select(
             "arrived_at",
-            F.greatest(F.max("m").over(w), F.lit(prev_max).cast("bigint")).alias("prior_max"),
+            F.greatest(F.max("m").over(in_hour), F.col("before_hour"), F.lit(prev_max).cast("bigint")).alias("prior_max"),
         )
         flagged = timed.join(prior, "arrived_at").withColumn(
             "late", F.coalesce(F.col("unix_review_time") < F.col("prior_max") - self.lateness_seconds, F.lit(False))
@@ -115,7 +124,8 @@ class DeliveryBatches:
         )
         self._write(counts, "daily", batch_id)
         batch_max = timed.agg(F.max("unix_review_time").alias("m")).first()["m"]
-        running = max(v for v in (prev_max, batch_max) if v is not None) if (prev_max or batch_max) is not None else None
+        known = [v for v in (prev_max, batch_max) if v is not None]
+        running = max(known) if known else None
         self._write(spark.createDataFrame([(running,)], "max_time bigint"), "maxima", batch_id)
 
     def _term_deltas(self, spark: SparkSession, records: DataFrame, batch_id: int) -> None:
