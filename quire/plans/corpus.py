@@ -150,8 +150,8 @@ def documents_stem_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.stem_bags(english_documents(spark, data_dir), "doc_id", "text", stop_set(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for jobs whose
-# result plain SQL can state exactly; tests compare the jobs with them.
+# Expected-result SQL (DuckDB, tables registered as views under their names) for jobs
+# whose result plain SQL can state exactly; tests compare the jobs with them.
 
 # Unicode White_Space as an RE2 character class.
 _WHITE_SPACE_CLASS = "[\\t\\n\\x{0b}\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import analysis
 
-# Hand-tagged sentences (Penn Treebank tags), one tag per Treebank token.
+# Hand-tagged sentences made up for the test (Penn Treebank tags, one per Treebank token).
 TAGGED = [
     ("The dragons guarded ancient castles.", "DT NNS VBD JJ NNS ."),
     ("I didn't expect the story to be so dark.", "PRP VBD RB VB DT NN TO VB RB JJ ."),

@@ -56,6 +56,7 @@ def tokens_of(spark, s):
 
 
 def test_sentence_boundaries_respect_abbreviations_and_numbers(spark):
+    # Sentences made up for the test.
     got = sentences_of(spark, "Dr. Lee didn't pay 3.50. A well-known plot!")
     assert got == ["Dr. Lee didn't pay 3.50.", "A well-known plot!"]
     got = sentences_of(spark, "We met Mr. Smith at 3.50 p.m. on Monday. It rained! Did it? Yes.")
