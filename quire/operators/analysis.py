@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quire.functions import text
 from quire.functions.tagging import best_tags, tag_tokens
 from quire.functions.udfs import ascii_fold, stem_word, stem_words
-from quire.session import broadcast_if_small, collect_bounded
+from quire.session import broadcast_if_small, collect_bounded, ship_package
 
 # Above this many stop words the filter becomes a join instead of an in-memory set.
 STOP_SET_MAX = 100_000
@@ -81,6 +81,7 @@ def folded(text_col: str | Column) -> Column:
 def stem_bags(docs: DataFrame, id_col: str, text_col: str, stop_set: DataFrame, fold: bool = True,
               keep: tuple[str, ...] = ()) -> DataFrame:
     """Each document's ordered stems without stop words; ``[]`` for NULL or blank text."""
+    ship_package(docs.sparkSession)
     source = folded(text_col) if fold else F.col(text_col)
     words = docs.select(id_col, *keep, text.words(source).alias("words"))
     stems = words.select(id_col, *keep, stem_words(F.col("words")).alias("bow"))
@@ -95,12 +96,14 @@ def word_bags(docs: DataFrame, id_col: str, text_col: str, stop_set: DataFrame)
 
 def token_stems(docs: DataFrame, text_col: str) -> DataFrame:
     """The stem of every distinct word of a corpus, as a lookup table (word, stem)."""
+    ship_package(docs.sparkSession)
     words = docs.select(F.explode(text.words(folded(text_col))).alias("word")).distinct()
     return words.select("word", stem_word(F.col("word")).alias("stem"))
 
 
 def sentence_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per sentence of the folded text: (id, sent_pos, sentence)."""
+    ship_package(docs.sparkSession)
     return docs.select(id_col, F.posexplode(text.sentences(folded(text_col))).alias("sent_pos", "sentence"))
 
 
@@ -136,6 +139,7 @@ def analysed_bags(docs: DataFrame, id_col: str, text_col: str, stop_set: DataFra
     Documents without sentences or kept tokens keep their row (outer explodes and a
     conditional ``collect_list``) and get ``[]``.
     """
+    ship_package(docs.sparkSession)
     sentences = docs.select(
         id_col, *keep, F.posexplode_outer(text.sentences(folded(text_col))).alias("sent_pos", "sentence")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import analysis, corpus, inspect, sampling
-from quire.session import new_folder, spread
+from quire.session import new_folder, ship_package, spread
 from quire.sources.json_lines import read_json_lines, write_json_lines
 from quire.sources.tables import read_table
 
@@ -83,6 +83,7 @@ def review_text_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_ascii_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
     rows = reviews(spark, data_dir, "review_id", "review_text")
     return rows.select("review_id", analysis.folded("review_text").alias("folded"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -73,3 +75,25 @@ def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFr
     """
     wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(wanted, key) if df.rdd.getNumPartitions() < wanted else df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    The text UDFs run library code inside Python workers. Once per application the
+    package is zipped and registered with ``addPyFile``, which distributes it with
+    the job; where the package is already installed on the nodes this is harmless.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="quire-package-"), "quire"), "zip",
+        root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
