@@ -78,14 +78,24 @@ def folded(text_col: str | Column) -> Column:
     return ascii_fold(F.col(text_col) if isinstance(text_col, str) else text_col)
 
 
+def stemmed_stop_set(stop_set: DataFrame) -> DataFrame:
+    """The stop set with each word replaced by its stem, for comparing stems with stems."""
+    return stop_set.select(stem_word(F.col("word")).alias("word")).distinct()
+
+
 def stem_bags(docs: DataFrame, id_col: str, text_col: str, stop_set: DataFrame, fold: bool = True,
-              keep: tuple[str, ...] = ()) -> DataFrame:
-    """Each document's ordered stems without stop words; ``[]`` for NULL or blank text."""
+              keep: tuple[str, ...] = (), stem_stop_words: bool = False) -> DataFrame:
+    """Each document's ordered stems without stop words; ``[]`` for NULL or blank text.
+
+    Stems are compared with the stop words as listed; with ``stem_stop_words`` they are
+    compared with the stop words' stems instead (so "characters" is dropped too).
+    """
     ship_package(docs.sparkSession)
     source = folded(text_col) if fold else F.col(text_col)
     words = docs.select(id_col, *keep, text.words(source).alias("words"))
     stems = words.select(id_col, *keep, stem_words(F.col("words")).alias("bow"))
-    return drop_stop_words(stems, id_col, "bow", stop_set)
+    stops = stemmed_stop_set(stop_set) if stem_stop_words else stop_set
+    return drop_stop_words(stems, id_col, "bow", stops)
 
 
 def word_bags(docs: DataFrame, id_col: str, text_col: str, stop_set: DataFrame) -> DataFrame:
@@ -133,7 +143,7 @@ def noun_adjective_words(tagged: DataFrame, id_col: str) -> DataFrame:
 
 
 def analysed_bags(docs: DataFrame, id_col: str, text_col: str, stop_set: DataFrame,
-                  lexicon: DataFrame | None, keep: tuple[str, ...] = ()) -> DataFrame:
+                  lexicon: DataFrame | None, keep: tuple[str, ...] = (), stem_stop_words: bool = False) -> DataFrame:
     """The full analysis: one bag per document, sentence by sentence in token order.
 
     Documents without sentences or kept tokens keep their row (outer explodes and a
@@ -161,4 +171,5 @@ def analysed_bags(docs: DataFrame, id_col: str, text_col: str, stop_set: DataFra
     grouped = tagged.groupBy(id_col, *keep).agg(F.array_sort(F.collect_list(kept)).alias("kept"))
     words = grouped.select(id_col, *keep, F.transform("kept", lambda s: s["word"]).alias("words"))
     stems = words.select(id_col, *keep, stem_words(F.col("words")).alias("bow"))
-    return drop_stop_words(stems, id_col, "bow", stop_set)
+    stops = stemmed_stop_set(stop_set) if stem_stop_words else stop_set
+    return drop_stop_words(stems, id_col, "bow", stops)

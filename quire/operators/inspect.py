@@ -26,10 +26,11 @@ def shown(c: Column, data_type, truncate: int) -> Column:
     return text
 
 
-def preview(df: DataFrame, n: int = 10, truncate: int = 20) -> DataFrame:
-    """Any ``n`` rows, every cell as a shortened string."""
+def preview(df: DataFrame, n: int = 10, truncate: int = 20, order_by: str | None = None) -> DataFrame:
+    """Any ``n`` rows (the first ``n`` by ``order_by`` when given), every cell as a shortened string."""
     fields = df.schema.fields
-    return df.limit(n).select(*[shown(F.col(f.name), f.dataType, truncate).alias(f.name) for f in fields])
+    picked = df.orderBy(F.asc_nulls_last(order_by)).limit(n) if order_by else df.limit(n)
+    return picked.select(*[shown(F.col(f.name), f.dataType, truncate).alias(f.name) for f in fields])
 
 
 def take_rows(df: DataFrame, n: int = 5, order_by: str | None = None, tie_col: str | None = None) -> DataFrame:

@@ -96,3 +96,14 @@ def test_tokens_rebuild_the_sentence(spark, s):
     assert all(t and not re.search(r"\s", t) for t in toks)
     joined = "".join(toks).replace("``", '"').replace("''", '"')
     assert joined == re.sub(r"\s", "", s)
+
+
+def test_stop_words_compared_as_listed_or_as_stems(spark, small):
+    import os
+
+    stop_words = spark.read.parquet(os.path.join(small, "stop_words.parquet"))
+    stops = analysis.stop_word_set(stop_words)
+    docs = spark.createDataFrame([(1, "Books and characters by the author")], "doc_id long, text string")
+    plain = analysis.stem_bags(docs, "doc_id", "text", stops).first()["bow"]
+    stemmed = analysis.stem_bags(docs, "doc_id", "text", stops, stem_stop_words=True).first()["bow"]
+    assert plain == ["charact"] and stemmed == []
