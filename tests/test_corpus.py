@@ -119,3 +119,16 @@ def test_orphans_and_late_report(spark):
     assert orphans == {"ZZ": 2, None: 1}
     late = corpus.late_report(df).collect()
     assert [(r["review_year"], r["n_reviews"], r["n_late"], r["max_delay_days"]) for r in late] == [(2016, 4, 1, 60)]
+
+
+def test_gzipped_json_scan_spreads_over_the_cores(spark, scratch_dir):
+    # Made-up reviews written as one gzipped JSON Lines file.
+    rows = [(i, f"text {i}", float(i % 5 + 1)) for i in range(200)]
+    df = spark.createDataFrame(rows, "review_id long, review_text string, overall double")
+    path = os.path.join(scratch_dir, "gz")
+    df.coalesce(1).write.option("compression", "gzip").json(path)
+    plain = read_json_lines(spark, path)
+    assert sorted(plain.columns) == ["overall", "review_id", "review_text"]
+    spread_rows = read_json_lines(spark, path, "review_id long, review_text string, overall double", spread_by="review_id")
+    assert spread_rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert sorted(map(tuple, spread_rows.collect())) == rows
