@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.session import checkpointed
@@ -109,14 +109,28 @@ def topic_mixtures(model: LDAModel, rows: DataFrame, id_col: str, features_col:
     )
 
 
-def dominant_topic(mixtures: DataFrame, id_col: str) -> DataFrame:
+def dominant_topic(mixtures: DataFrame, id_col: str, *keep: str) -> DataFrame:
     """(id, topic, share): the largest entry of each mixture, ties to the smaller topic."""
     top = F.array_max("mix")
     return mixtures.select(
-        id_col, (F.array_position("mix", top) - 1).cast("int").alias("topic"), top.alias("share")
+        id_col, *keep, (F.array_position("mix", top) - 1).cast("int").alias("topic"), top.alias("share")
     )
 
 
+def topic_trends(dominant: DataFrame, date_col: str) -> DataFrame:
+    """(month, topic, n_reviews, share): documents per dominant topic per calendar month.
+
+    Counted per (month, topic) with partial aggregation; the monthly total comes from a
+    window over each month's handful of topic rows.
+    """
+    month = F.trunc(F.col(date_col), "month")
+    counts = dominant.where(F.col(date_col).isNotNull()).groupBy(month.alias("month"), "topic").agg(
+        F.count(F.lit(1)).alias("n_reviews")
+    )
+    per_month = F.sum("n_reviews").over(Window.partitionBy("month"))
+    return counts.select("month", "topic", "n_reviews", (F.col("n_reviews") / per_month).alias("share"))
+
+
 def mean_mixture(mixtures: DataFrame, group_col: str, k: int) -> DataFrame:
     """Per group: number of documents and the mean topic mixture (partial aggregation per entry)."""
     sums = [F.sum(F.col("mix")[i]).alias(f"s{i}") for i in range(k)]

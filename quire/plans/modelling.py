@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import analysis, features, sampling, topics
+from quire.operators.corpus import utc_date
 from quire.operators.saved_models import decode_terms, model_topics
 from quire.operators.vocabulary import vocabulary_fit
 from quire.plans.corpus import SUBSET_FRACTION, SUBSET_SEED, current, english_documents, lexicon, stop_set
@@ -153,3 +154,19 @@ def lda_sweep_english_documents(spark: SparkSession, data_dir: str) -> DataFrame
         "k", "topic", F.transform("t", lambda x: x["term"]).alias("terms"),
         F.transform("t", lambda x: x["w"]).alias("weights"),
     )
+
+
+def review_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the five themes of the current reviews move over time.
+
+    Each current review gets its dominant topic under the five-topic model of its
+    TF-IDF features (as in ``review_dominant_topic``); reviews are then counted per
+    review month (UTC) and topic, with each topic's share of that month's reviews.
+    """
+    index = review_index(spark, data_dir, "unix_review_time")
+    model = topics.lda_fit(fit_data(index), 5, MAX_ITER, SEED)
+    mixtures = topics.topic_mixtures(model, index.rows, "review_id", "features", "unix_review_time")
+    dated = topics.dominant_topic(mixtures, "review_id", "unix_review_time").withColumn(
+        "review_date", utc_date(F.col("unix_review_time"))
+    )
+    return topics.topic_trends(dated, "review_date")

@@ -83,3 +83,15 @@ def test_mixtures_and_dominant_topic(spark, planted):
     assert dom[9999]["topic"] == alpha.index(max(alpha))
     profile = topics.mean_mixture(mix.withColumn("g", F.col("doc_id") % 2), "g", 5).collect()
     assert all(abs(sum(r["mix"]) - 1) < 1e-6 for r in profile)
+
+
+def test_topic_trends_shares_sum_to_one(spark):
+    import datetime as dt
+
+    rows = [(1, dt.date(2016, 1, 3), 0), (2, dt.date(2016, 1, 20), 1), (3, dt.date(2016, 1, 21), 1),
+            (4, dt.date(2016, 2, 1), 4), (5, None, 2)]
+    dominant = spark.createDataFrame(rows, "review_id long, review_date date, topic int")
+    got = {(r["month"], r["topic"]): (r["n_reviews"], round(r["share"], 9))
+           for r in topics.topic_trends(dominant, "review_date").collect()}
+    assert got == {(dt.date(2016, 1, 1), 0): (1, round(1 / 3, 9)), (dt.date(2016, 1, 1), 1): (2, round(2 / 3, 9)),
+                   (dt.date(2016, 2, 1), 4): (1, 1.0)}
