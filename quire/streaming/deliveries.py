@@ -26,7 +26,7 @@ Per batch:
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,6 +73,9 @@ class DeliveryBatches:
     daily_counts: bool = False
     stop_set: DataFrame | None = None
     lateness_seconds: int = LATENESS_SECONDS
+    # Running maximum of review time after each batch this process has written; a
+    # batch whose predecessor is not here reads it from the written ``maxima``.
+    _running: dict = field(default_factory=dict, repr=False)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -97,8 +100,11 @@ class DeliveryBatches:
 
     def _daily(self, spark: SparkSession, records: DataFrame, batch_id: int) -> None:
         timed = records.where(F.col("unix_review_time").isNotNull()).select("arrived_at", "unix_review_time")
-        before = earlier(spark, self.root, "maxima", batch_id)
-        prev_max = before.agg(F.max("max_time")).first()[0] if before is not None else None
+        if batch_id - 1 in self._running:
+            prev_max = self._running[batch_id - 1]
+        else:
+            before = earlier(spark, self.root, "maxima", batch_id)
+            prev_max = before.agg(F.max("max_time")).first()[0] if before is not None else None
         # Largest review time among records that arrived strictly earlier within the
         # batch, as a two-level prefix maximum: one row per arrival time, a running
         # maximum within each arrival hour (hours in parallel), and a running maximum
@@ -126,6 +132,7 @@ class DeliveryBatches:
         batch_max = timed.agg(F.max("unix_review_time").alias("m")).first()["m"]
         known = [v for v in (prev_max, batch_max) if v is not None]
         running = max(known) if known else None
+        self._running[batch_id] = running
         self._write(spark.createDataFrame([(running,)], "max_time bigint"), "maxima", batch_id)
 
     def _term_deltas(self, spark: SparkSession, records: DataFrame, batch_id: int) -> None:
