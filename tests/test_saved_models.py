@@ -69,7 +69,7 @@ def test_consistency_check(spark, vocab):
     rows = [("lda_2_a", "p", 0, [0, 1], [0.6, 0.4]), ("lda_2_a", "p", 1, [2, 3], [0.5, 0.5]),
             ("lda_2_b.json", "p", 0, [0, 7], [0.4, 0.6]), ("lda_2_b.json", "p", 2, [1], [1.0, 0.0])]
     saved = spark.createDataFrame(rows, "folder string, file_name string, " + artifacts.TOPIC_SCHEMA)
-    got = {r["model"]: r for r in saved_models.consistency_check(saved_models.model_topics(saved), vocab).collect()}
+    got = {r["model"]: r for r in saved_models.consistency_check(saved_models.model_lines(saved), vocab).collect()}
     assert got["lda_2_a"]["ok"] and got["lda_2_a"]["max_term_id"] == 3
     b = got["lda_2_b"]
     assert (b["n_topics"], b["unknown_ids"], b["bad_weights"], b["ok"]) == (2, 1, 2, False)
@@ -93,3 +93,10 @@ def test_overlap_matches_brute_force(spark, small):
                 j, neg = max(scored)
                 expected[(a, t, b)] = (-neg, round(j, 12))
     assert got == expected
+
+
+def test_consistency_check_reports_conflicting_lines(spark, vocab):
+    rows = [("lda_1_c", "p0", 0, [0, 1], [0.6, 0.4]), ("lda_1_c", "p1", 0, [9, 1], [0.3, 0.7])]
+    saved = spark.createDataFrame(rows, "folder string, file_name string, " + artifacts.TOPIC_SCHEMA)
+    r = saved_models.consistency_check(saved_models.model_lines(saved), vocab).first()
+    assert (r["n_topics"], r["unknown_ids"], r["bad_weights"], r["ok"]) == (1, 1, 1, False)
