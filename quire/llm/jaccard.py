@@ -278,3 +278,15 @@ def _large_set_links(signed: DataFrame, texts: DataFrame, width: int, percent: i
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of all documents whose sets of three-word shingles are at least 90% alike."""
     return similar_groups(read_table(spark, data_dir, "documents", "doc_id", "text"), width=3, percent=90)
+
+
+def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Keep the document of each group that has the smallest id, with the columns of ``docs``.
+
+    Of rows that share a ``doc_id`` one stays; rows with a null ``doc_id`` all stay.
+    """
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
+    gone = checkpointed(ids.where("doc_id <> component_id OR rows > 1"))
+    others = docs.join(broadcast_if_small(gone.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    again = broadcast_if_small(gone.where("doc_id = component_id").select("doc_id"))
+    return others.union(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))

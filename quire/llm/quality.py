@@ -134,3 +134,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes(BASE_RULES)).alias("base_failed"), passes(max(POLICIES)).alias("kept"), "n_shouted", "failed_rules",
     )
+
+
+def passing_documents(docs: DataFrame, policy: int | list[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` that pass a policy, by default the newest, with their own columns."""
+    ledger = rule_ledger(docs.select(F.struct("*").alias("_document"), "text"))
+    return ledger.where(passes(policy or max(POLICIES))).select("_document.*")

@@ -30,18 +30,22 @@ def range_of(key: Column, starts: list[int]) -> Column:
     return find(F.coalesce(key, F.lit(-(2**63))))
 
 
-def with_sum_before(df: DataFrame, part: str, order: list[str], size: str, name: str) -> DataFrame:
+def with_sum_before(
+    df: DataFrame, part: str, order: list[str], size: str, name: str, within: list[str] | None = None
+) -> DataFrame:
     """Add ``name``: the sum of ``size`` over all rows before this one by (part, order).
 
-    Sums inside a part are taken part by part; only one row for each part meets in one task.
+    Sums start anew for each value of ``within``. They are taken part by part; only one row
+    for each part meets in one task.
     """
-    totals = df.groupBy(part).agg(F.sum(size).alias("_total"))
-    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select(part, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_base"))
-    inside = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*(within or []), part]
+    totals = df.groupBy(*keys).agg(F.sum(size).alias("_total"))
+    earlier = Window.partitionBy(*(within or [])).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select(*keys, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_base"))
+    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         df.withColumn(name, F.coalesce(F.sum(size).over(inside), F.lit(0)))
-        .join(F.broadcast(bases), part)
+        .join(F.broadcast(bases), keys)
         .withColumn(name, F.col(name) + F.col("_base"))
         .drop("_base")
     )
