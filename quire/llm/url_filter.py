@@ -25,16 +25,16 @@ RULES = {
 
 # Labelled URLs. Host names are invented from words that blocked and other sites use.
 BLOCKED_URLS = """
-casino-royal.test/slots lucky-casino.test/bonus online-casino.test/win grand-casino.test/play casino-jackpot.test/en/1
-big-win.test/casino win-money.test/now jackpot-win.test/free poker-stars.test/table poker-win.test/cash slots-city.test/spin
-free-bets.test/today bets-online.test/odds sports-bets.test/live best-bets.test/en/7 betting-tips.test/odds free-spins.test/casino
-cheap-pills.test/order pills-online.test/buy diet-pills.test/offer cheap-meds.test/pharmacy buy-pills.test/en/3 pharmacy-deals.test/pills
-viagra-shop.test/buy cheap-loans.test/apply payday-loans.test/fast fast-cash.test/loans replica-watches.test/cheap cheap-replica.test/bags
-adult-video.test/watch adult-chat.test/live adult-dating.test/meet free-adult.test/pics xxx-tube.test/video sex-cams.test/live
-porn-hub.test/video hot-porn.test/free x-rated.test/adult nude-pics.test/free escort-girls.test/city adult-x.test/en/5
-ads-server.test/click track-ads.test/pixel ads-network.test/banner ad-track.test/count click-track.test/redirect tracker-ads.test/en/9
-spam-mail.test/list spam-links.test/page link-farm.test/seo content-farm.test/top spam-blog.test/post seo-farm.test/links
-malware-download.test/exe free-crack.test/keygen warez-download.test/serial torrent-crack.test/free phishing-login.test/bank
+www.casino-royal.test/slots lucky-casino.test/bonus blog.online-casino.test/win grand-casino.test/play m.casino-jackpot.test/en/1
+www.big-win.test/casino win-money.test/now blog.jackpot-win.test/free poker-stars.test/table m.poker-win.test/cash slots-city.test/spin
+www.free-bets.test/today bets-online.test/odds blog.sports-bets.test/live best-bets.test/en/7 m.betting-tips.test/odds free-spins.test/casino
+www.cheap-pills.test/order pills-online.test/buy blog.diet-pills.test/offer cheap-meds.test/pharmacy m.buy-pills.test/en/3 pharmacy-deals.test/pills
+www.viagra-shop.test/buy cheap-loans.test/apply blog.payday-loans.test/fast fast-cash.test/loans m.replica-watches.test/cheap cheap-replica.test/bags
+www.adult-video.test/watch adult-chat.test/live blog.adult-dating.test/meet free-adult.test/pics m.xxx-tube.test/video sex-cams.test/live
+www.porn-hub.test/video hot-porn.test/free blog.x-rated.test/adult nude-pics.test/free m.escort-girls.test/city adult-x.test/en/5
+www.ads-server.test/click track-ads.test/pixel blog.ads-network.test/banner ad-track.test/count m.click-track.test/redirect tracker-ads.test/en/9
+www.spam-mail.test/list spam-links.test/page blog.link-farm.test/seo content-farm.test/top m.spam-blog.test/post seo-farm.test/links
+www.malware-download.test/exe free-crack.test/keygen blog.warez-download.test/serial torrent-crack.test/free m.phishing-login.test/bank
 """.split()
 ALLOWED_URLS = """
 city-library.test/catalogue national-museum.test/visit history-journal.test/article science-news.test/en/12 weather-report.test/today
