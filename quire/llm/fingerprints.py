@@ -14,11 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.llm.ranges import range_of, range_starts
-from quire.llm.shingles import text_shingles
+from quire.llm.shingles import shingle_sets, text_slices
 from quire.session import ship_package
 from quire.sources.tables import read_table
 
@@ -26,9 +27,9 @@ SIZE = 128
 WIDTH = 5
 
 
-def sketch(text: bytes | None) -> np.ndarray:
-    """The smallest shingle hashes of a text, ascending; none for a text without words."""
-    return text_shingles(text, WIDTH)[:SIZE]
+def sketches(texts: list[str | bytes | None]) -> list[np.ndarray]:
+    """The smallest shingle hashes of each text, ascending; none for a text without words."""
+    return [found[:SIZE] for found in shingle_sets(pa.array(texts, pa.large_binary()), WIDTH)]
 
 
 def encoded(hashes: np.ndarray) -> str:
@@ -83,7 +84,7 @@ def fingerprint(text: str | Column) -> Column:
     """Fingerprint of a text column. Null and blank texts have the empty fingerprint."""
     @F.pandas_udf("string")
     def run(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: encoded(sketch(t)))
+        return pd.Series([encoded(x) for x in sketches(texts.tolist())], dtype="object")
 
     return run(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary"))
 
@@ -139,26 +140,27 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_text, next_sketch = "", sketch(b"")
+        next_text, next_sketch = "", sketches([""])[0]
         for batch in batches:
-            rows = []
-            for doc_id, text, carried in zip(batch["doc_id"].to_pylist(), batch["text"], batch["carried"].to_pylist(), strict=True):
-                text = text.as_py() or ""
-                own = sketch(text.encode())
-                if not carried:
-                    third = len(text) // 3
-                    edited = (text[: len(text) - third] + next_text[:third]).encode()
-                    changed = sketch(edited)
-                    rows.append((
-                        doc_id, len(text), hashlib.sha256(edited).hexdigest(), encoded(own), encoded(changed),
-                        resemblance_of(own, changed), resemblance_of(own, next_sketch),
-                    ))
-                next_text, next_sketch = text, own
-            kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-            names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-            columns = list(zip(*rows, strict=True)) or [[]] * len(kinds)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
-
+            for part in text_slices(batch["text"]):
+                texts = [t or "" for t in batch["text"][part].to_pylist()]
+                thirds = [len(t) // 3 for t in texts]
+                edited = [
+                    (t[: len(t) - n] + after[:n]).encode() for t, n, after in zip(texts, thirds, [next_text, *texts], strict=False)
+                ]
+                own, changed = sketches(texts), sketches(edited)
+                columns = [
+                    batch["doc_id"][part], pa.array([len(t) for t in texts], pa.int64()),
+                    pa.array([hashlib.sha256(t).hexdigest() for t in edited]),
+                    pa.array([encoded(x) for x in own]), pa.array([encoded(x) for x in changed]),
+                    pa.array([resemblance_of(a, b) for a, b in zip(own, changed, strict=True)]),
+                    pa.array([resemblance_of(a, b) for a, b in zip(own, [next_sketch, *own], strict=False)]),
+                ]
+                rows = pa.RecordBatch.from_arrays(columns, names)
+                yield rows.filter(pa.compute.invert(batch["carried"][part]))
+                next_text, next_sketch = texts[-1], own[-1]
+
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     return with_next_text(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
         run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
              "near_edited double, near_next double"

@@ -9,7 +9,7 @@ starts to cost more than scanning lists, given the sizes found in the table.
 * Equal sets are joined first, so copies cost one row each, however many there are.
 * A shingle's rank by rarity comes from a table of counts of fixed size. It decides how
   long the lists are, not which pairs are found.
-* Members of a list are compared inside their task by 1,024-bit parity sketches, which
+* Members of a list are compared inside their task by parity sketches, which
   never rule out a linked pair. What remains is clustered, and every cluster is compared
   on the full sets. Lists and clusters beyond ``BLOCK`` members are split into pairs of blocks.
 """
@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 
 from quire.llm.graph import components
 from quire.llm.runs import run_bounds, whole_runs
-from quire.llm.shingles import mixed, text_shingles
+from quire.llm.shingles import mixed, shingle_sets, text_slices
 from quire.session import broadcast_if_small, checkpointed, ship_package
 from quire.sources.tables import read_table
 
 TALLY_BITS = 22  # the table of shingle counts has 2**22 cells
-SKETCH_BITS = 1024
+SKETCH_BITS = 1024  # at least; large sets have about two bits for each shingle
 BLOCK = 4096
 LARGEST_SMALL_SET = 32
 # Costs in rows: an inverted list entry is counted, matched and compared.
@@ -64,24 +64,25 @@ def _digests(width: int):
         tally, waiting, held = np.zeros(1 << TALLY_BITS, np.int64), [], 0
 
         def rows(**columns) -> pa.RecordBatch:
-            n = len(next(iter(columns.values())))
+            nulls = pa.nulls(len(next(iter(columns.values()))), pa.int64())
             names = ("doc_id", "n_shingles", "low", "high", "cell", "hits")
-            return pa.RecordBatch.from_pydict({k: pa.array(columns.get(k, [None] * n), pa.int64()) for k in names})
+            return pa.RecordBatch.from_arrays([pa.array(columns.get(k, nulls)) for k in names], names)
 
         for batch in batches:
-            ids, sizes, low, high = batch["doc_id"].to_pylist(), [], [], []
-            for text in batch["text"]:
-                found = text_shingles(text.as_py(), width, lower=True)
-                sizes.append(len(found))
-                spread = mixed(found)
-                low.append(int(spread.sum(dtype=np.uint64).astype(np.int64)))
-                high.append(int(mixed(spread).sum(dtype=np.uint64).astype(np.int64)))
-                waiting.append((found >> np.uint64(64 - TALLY_BITS)).astype(np.int32))
-                held += len(found)
+            for part in text_slices(batch["text"]):
+                sets = shingle_sets(batch["text"][part], width, lower=True)
+                sizes, flat = np.array([len(x) for x in sets]), np.concatenate(sets)
+                sums = []
+                for values in (spread := mixed(flat), mixed(spread)):
+                    sums.append(np.zeros(len(sets), np.uint64))
+                    if len(flat):
+                        sums[-1][sizes > 0] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[sizes > 0])
+                yield rows(doc_id=batch["doc_id"][part], n_shingles=sizes, low=sums[0].view(np.int64), high=sums[1].view(np.int64))
+                waiting.append((flat >> np.uint64(64 - TALLY_BITS)).astype(np.int32))
+                held += len(flat)
                 if held > 8_000_000:
                     tally += np.bincount(np.concatenate(waiting), minlength=len(tally))
                     waiting, held = [], 0
-            yield rows(doc_id=ids, n_shingles=sizes, low=low, high=high)
         if waiting:
             tally += np.bincount(np.concatenate(waiting), minlength=len(tally))
         cells = np.flatnonzero(tally > 7 + 8 * tally.mean())
@@ -104,23 +105,26 @@ def _signatures(width: int, percent: int, boundary: int, cells: np.ndarray, hits
         cell = (found >> np.uint64(64 - TALLY_BITS)).astype(np.int64)
         at = np.minimum(np.searchsorted(cells, cell), max(len(cells) - 1, 0))
         count = np.where(cells[at] == cell, hits[at], 0) if len(cells) else np.zeros(len(found), np.int64)
-        return found[np.argsort(count, kind="stable")][: len(found) - least_overlap(len(found), percent) + 1]
+        listed = len(found) - least_overlap(len(found), percent) + 1
+        return found[np.argsort(count, kind="stable")[:listed]]
+
+    def parity(found: np.ndarray) -> bytes:
+        bits = max(SKETCH_BITS, 1 << (2 * len(found)).bit_length())
+        odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        return np.packbits(odd.astype(bool)).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = pa.list_(pa.struct([("common", pa.int64()), ("key", pa.int64())]))
         for batch in batches:
-            small, large, sketches = [], [], []
-            for text in batch["text"]:
-                found = text_shingles(text.as_py(), width, lower=True)
-                small.append(list(subsets(found)) if 0 < len(found) < boundary else [])
-                listed = len(found) and len(found) >= least_overlap(boundary, percent)
-                large.append(rarest(found).view(np.int64) if listed else [])
-                odd = np.bincount((found & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
-                sketches.append(np.packbits(odd.astype(np.uint8)).tobytes())
-            keys = pa.list_(pa.struct([("common", pa.int64()), ("key", pa.int64())]))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(small, keys), pa.array(large, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["doc_id", "subsets", "rarest", "sketch"],
-            )
+            for part in text_slices(batch["text"]):
+                sets = shingle_sets(batch["text"][part], width, lower=True)
+                small = [list(subsets(x)) if 0 < len(x) < boundary else [] for x in sets]
+                large = [rarest(x).view(np.int64) if len(x) and len(x) >= least_overlap(boundary, percent) else [] for x in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"][part], pa.array(small, keys), pa.array(large, pa.list_(pa.int64())),
+                     pa.array([parity(x) for x in sets], pa.binary())],
+                    ["doc_id", "subsets", "rarest", "sketch"],
+                )
 
     return run
 
@@ -140,14 +144,32 @@ def _spanning_links(count: int, matches: Callable[[int, np.ndarray], np.ndarray]
 
 
 def _sketch_matches(table: pa.Table, percent: int) -> Callable:
-    sizes = table["n_shingles"].to_numpy()
-    bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(sizes), -1)
+    """Whether two sets can be linked, by the places where their parity sketches differ.
+
+    Sketches of different lengths are compared at the shorter one: a sketch is halved by
+    adding its second half to its first.
+    """
+    sizes, sketches = table["n_shingles"].to_numpy(), table["sketch"].to_pylist()
+    lengths = np.array([len(x) for x in sketches])
+    levels = {}
+    for length in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths >= length)
+        bits = np.zeros((len(sizes), length // 8), np.uint64)
+        for row in rows.tolist():
+            bits[row] = np.bitwise_xor.reduce(np.frombuffer(sketches[row], np.uint64).reshape(-1, length // 8))
+        levels[length] = bits
 
     def matches(member: int, others: np.ndarray) -> np.ndarray:
-        both = sizes[member] + sizes[others]
-        differ = np.bitwise_count(bits[others] ^ bits[member]).sum(1, dtype=np.int64)
-        # Linked sets share at least percent / (100 + percent) of their summed sizes.
-        return (100 + percent) * differ <= (100 - percent) * both
+        least, most = np.minimum(sizes[others], sizes[member]), np.maximum(sizes[others], sizes[member])
+        alike = 100 * least >= percent * most
+        shorter = np.minimum(lengths[others], lengths[member])
+        for length in np.unique(shorter[alike]).tolist():
+            at = np.flatnonzero(alike & (shorter == length))
+            bits = levels[length]
+            differ = np.bitwise_count(bits[others[at]] ^ bits[member]).sum(1, dtype=np.int64)
+            # Linked sets share at least percent / (100 + percent) of their summed sizes.
+            alike[at] = (100 + percent) * differ <= (100 - percent) * (least + most)[at]
+        return alike
 
     return matches
 
@@ -265,10 +287,12 @@ def _large_set_links(signed: DataFrame, texts: DataFrame, width: int, percent: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [text_shingles(x.as_py(), width, lower=True).tobytes() for x in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["component"], pa.array(found, pa.binary())], ["doc_id", "component", "shingles"]
-            )
+            for part in text_slices(batch["text"]):
+                found = [x.tobytes() for x in shingle_sets(batch["text"][part], width, lower=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"][part], batch["component"][part], pa.array(found, pa.binary())],
+                    ["doc_id", "component", "shingles"],
+                )
 
     clustered = texts.join(broadcast_if_small(near.withColumnRenamed("node", "doc_id")), "doc_id")
     sets = checkpointed(clustered.mapInArrow(run, "doc_id long, component long, shingles binary"))

@@ -7,9 +7,9 @@ again, gives all windows, about two for every minimal length. Windows of differe
 documents under the same shingle point to runs that are alike with the probability of
 their Jaccard similarity; over several hash functions hardly any pair is missed.
 
-Each window is joined to the first document that holds its shingle, never to all others,
+Each window is paired with the first document that holds its shingle, never with all others,
 so a passage shared by very many documents costs one row for each. The two runs are then
-compared shingle by shingle, and only what is really alike is returned.
+compared by all their shingles, and only what is really alike is returned.
 """
 
 from __future__ import annotations
@@ -19,70 +19,122 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.llm.shingles import mixed, shingle_hashes, word_hashes
+from quire.llm.shingles import mixed, shingle_hashes, text_slices
 from quire.session import broadcast_if_small, checkpointed, ship_package
 from quire.sources.tables import read_table
 
 WIDTH = 5
 FUNCTIONS = 3
 GRID = 64  # runs of a first document are cut out on a grid, so that many partners share a cut
-CHUNK = 2_000_000
+CHUNK = 16_000_000  # bytes of text whose windows are paired at once
 
 
 def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int):
     """Centre, start and end of every window of at least ``least`` hashes.
 
-    ``starts`` and ``ends`` bound the texts in ``hashes``. Of equal hashes the first counts as the least.
+    ``starts`` and ``ends`` bound the texts in ``hashes``, each at least ``least`` long. Of equal
+    hashes the first counts as the least. Only hashes that are the least of some run of
+    ``least`` can be centres, which leaves few to split the texts at.
     """
     bits = np.uint64(len(hashes).bit_length())
-    placed = np.append((hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64), np.uint64(2**64 - 1))
+    lows, span = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64), 1
+    while 2 * span <= least:
+        lows, span = np.minimum(lows[:-span], lows[span:]), 2 * span
+    lows = np.minimum(lows[: len(lows) - (least - span)], lows[least - span :])
+    sizes = ends - starts - least + 1
+    inside = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    lows = lows[inside]
+    lows = lows[np.append(True, lows[1:] != lows[:-1])]
+    places = (lows & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+
+    ranked = np.append((lows >> bits << bits) | np.arange(len(lows), dtype=np.uint64), np.uint64(2**64 - 1))
+    first, last = np.searchsorted(places, starts), np.searchsorted(places, ends)
     found = []
-    while True:
-        long = ends - starts >= least
-        starts, ends = starts[long], ends[long]
-        if not len(starts):
-            break
-        order = np.argsort(starts)
-        starts, ends = starts[order], ends[order]
-        lows = np.minimum.reduceat(placed, np.column_stack([starts, ends]).ravel())[::2]
-        centres = (lows & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        found.append((centres, starts, ends))
-        starts, ends = np.concatenate([starts, centres + 1]), np.concatenate([centres, ends])
-    return [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
+    while len(first):
+        low = np.minimum.reduceat(ranked, np.column_stack([first, last]).ravel())[::2]
+        at = (low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        found.append((places[at], starts, ends))
+        first, last = np.column_stack([first, at + 1]).ravel(), np.column_stack([at, last]).ravel()
+        starts, ends = np.column_stack([starts, places[at] + 1]).ravel(), np.column_stack([places[at], ends]).ravel()
+        some = first < last
+        first, last, starts, ends = first[some], last[some], starts[some], ends[some]
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+# Rows on their way to the first document of their key: a window, or a pair that was already
+# found among the texts of one task, with the shift between its runs as its centre.
+ROW = ("key", "doc_id", "centre", "start", "stop", "first_id", "paired")
+
+
+def _paired(rows: dict[str, np.ndarray], least: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Pair windows, sorted by key and document, with the first of their key.
+
+    Returns the pairs, and which rows belong to the first document of their key.
+    """
+    key, doc_id, centre, start, stop = (rows[c] for c in ROW[:5])
+    opens = np.append(True, key[1:] != key[:-1])
+    first = np.maximum.accumulate(np.where(opens, np.arange(len(key)), 0))
+    shift = centre - centre[first]
+    start, stop = np.maximum(start, start[first] + shift), np.minimum(stop, stop[first] + shift)
+    own = doc_id == doc_id[first]
+    good = ~own & (stop - start >= least)
+    pairs = {"doc_id": doc_id, "centre": shift, "start": start, "stop": stop, "first_id": doc_id[first]}
+    return {k: v[good] for k, v in pairs.items()}, own
 
 
 def _windows(least: int):
-    def cut(ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
-        sizes = np.array([len(x) for x in texts])
-        ends = np.cumsum(sizes)
-        flat, columns = np.concatenate(texts), []
-        for function in range(FUNCTIONS):
-            hashes = mixed(flat + np.uint64(function + 1))
-            centres, starts, stops = compact_windows(hashes, ends - sizes, ends, least)
-            text = np.searchsorted(ends, centres, side="right")
-            base = (ends - sizes)[text]
-            columns.append((hashes[centres].view(np.int64), np.array(ids)[text], centres - base, starts - base, stops - base))
-        names = ("key", "doc_id", "centre", "start", "stop")
-        arrays = [np.concatenate(x) for x in zip(*columns, strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in arrays], names)
+    """Windows of all texts. Those of texts in one batch are paired at once, which leaves one
+    row for each batch of a passage that very many documents share."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"], CHUNK):
+                flat, sizes = shingle_hashes(batch["text"][part], WIDTH)
+                ids, ends = batch["doc_id"][part].to_numpy(), np.cumsum(sizes)
+                long = sizes >= least
+                if not long.any():
+                    continue
+                found = []
+                for function in range(FUNCTIONS):
+                    hashes = mixed(flat + np.uint64(function + 1))
+                    centres, starts, stops = compact_windows(hashes, (ends - sizes)[long], ends[long], least)
+                    text = np.searchsorted(ends, centres, side="right")
+                    base = (ends - sizes)[text]
+                    found.append((hashes[centres].view(np.int64), ids[text], centres - base, starts - base, stops - base))
+                rows = dict(zip(ROW, map(np.concatenate, zip(*found, strict=True)), strict=False))
+                order = np.lexsort((rows["centre"], rows["doc_id"], rows["key"]))
+                pairs, own = _paired(rows := {k: v[order] for k, v in rows.items()}, least)
+                windows = {k: v[own] for k, v in rows.items()} | {"first_id": np.zeros(own.sum(), np.int64)}
+                pairs["key"] = mixed(pairs["doc_id"].view(np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [np.concatenate([windows[c], pairs[c]]) for c in ROW[:-1]]
+                    + [np.repeat([False, True], [own.sum(), len(pairs["key"])])], ROW
+                )
+
+    return run
+
+
+def _pairs_of_runs(least: int):
+    """Pair each window with the first of its key; only that one is remembered between batches."""
+    names = ["doc_id", "first_doc_id", "shift", "start", "stop"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, held = [], [], 0
+        head = None
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                found = shingle_hashes(word_hashes(text.as_py()), WIDTH)
-                if len(found) >= least:
-                    ids.append(doc_id)
-                    texts.append(found)
-                    held += len(found)
-                if held > CHUNK:
-                    yield cut(ids, texts)
-                    ids, texts, held = [], [], 0
-        if ids:
-            yield cut(ids, texts)
+            done = batch.filter(batch["paired"])
+            yield pa.RecordBatch.from_arrays([done[c] for c in ("doc_id", "first_id", "centre", "start", "stop")], names)
+            windows = batch.filter(pa.compute.invert(batch["paired"]))
+            if not windows.num_rows:
+                continue
+            rows = {c: windows[c].to_numpy() for c in ROW[:5]}
+            if head is not None:
+                rows = {c: np.append(head[c], v) for c, v in rows.items()}
+            pairs, _ = _paired(rows, least)
+            yield pa.RecordBatch.from_arrays([pairs[c] for c in ("doc_id", "first_id", "centre", "start", "stop")], names)
+            head = {c: v[np.searchsorted(rows["key"], rows["key"][-1])] for c, v in rows.items()}
 
     return run
 
@@ -90,16 +142,15 @@ def _windows(least: int):
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of the asked runs of each text, as 32-bit numbers."""
     for batch in batches:
-        rows: dict[str, list] = {"doc_id": [], "start": [], "stop": [], "run": []}
-        for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"].to_pylist(), strict=True):
-            found = shingle_hashes(word_hashes(text.as_py()), WIDTH).astype(np.uint32)
-            for r in runs:
-                rows["doc_id"].append(doc_id)
-                rows["start"].append(r["start"])
-                rows["stop"].append(r["stop"])
-                rows["run"].append(found[max(r["start"], 0) : r["stop"]].tobytes())
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows.values(), kinds, strict=True)], list(rows))
+        for part in text_slices(batch["text"]):
+            flat, sizes = shingle_hashes(batch["text"][part], WIDTH)
+            flat, rows = flat.astype(np.uint32), []
+            texts = zip(batch["doc_id"][part].to_pylist(), batch["runs"][part].to_pylist(), np.cumsum(sizes).tolist(), sizes.tolist(), strict=True)
+            for doc_id, runs, end, size in texts:
+                found = flat[end - size : end]
+                rows += [(doc_id, r["start"], r["stop"], found[max(r["start"], 0) : r["stop"]].tobytes()) for r in runs]
+            columns = zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["doc_id", "start", "stop", "run"])
 
 
 def alike_runs(same: np.ndarray, least: int, percent: int) -> list[tuple[int, int, float]]:
@@ -152,22 +203,18 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) -
     ship_package(docs.sparkSession)
     least = max(1, min_words - WIDTH + 1)
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    windows = texts.mapInArrow(_windows(least), "key long, doc_id long, centre long, start long, stop long")
-    windows = windows.select("key", "doc_id", *[F.col(c).cast("int") for c in ("centre", "start", "stop")])
-    firsts = windows.groupBy("key").agg(
-        F.min(F.struct("doc_id", "centre", "start", "stop")).alias("first"), F.max("doc_id").alias("last_id")
+    windows = texts.mapInArrow(
+        _windows(least), "key long, doc_id long, centre long, start long, stop long, first_id long, paired boolean"
+    )
+    pairs = windows.repartition("key").sortWithinPartitions("key", "doc_id", "centre").mapInArrow(
+        _pairs_of_runs(least), "doc_id long, first_doc_id long, shift long, start long, stop long"
     )
-    pairs = windows.join(firsts.where("first.doc_id < last_id"), "key").where("doc_id > first.doc_id")
-    shift = F.col("centre") - F.col("first.centre")
-    pairs = pairs.select(
-        "doc_id", F.col("first.doc_id").alias("first_doc_id"), shift.alias("shift"),
-        F.greatest("start", F.col("first.start") + shift).alias("start"),
-        F.least("stop", F.col("first.stop") + shift).alias("stop"),
-    ).where(F.col("stop") - F.col("start") >= least)
-    pairs = checkpointed(_merged(pairs, ["doc_id", "first_doc_id", "shift"]).withColumns({
-        "first_start": F.floor((F.col("start") - F.col("shift")) / GRID).cast("int") * GRID,
-        "first_stop": F.ceil((F.col("stop") - F.col("shift")) / GRID).cast("int") * GRID,
-    }))
+    pairs = pairs.withColumns({"first_start": F.col("start") - F.col("shift"), "first_stop": F.col("stop") - F.col("shift")})
+    pairs = checkpointed(_merged(
+        pairs, ["doc_id", "first_doc_id"], "start", "stop",
+        (F.floor(F.min("first_start") / GRID) * GRID).alias("first_start"),
+        (F.ceil(F.max("first_stop") / GRID) * GRID).alias("first_stop"),
+    ))
 
     asked = pairs.select("doc_id", "start", "stop").union(pairs.select("first_doc_id", "first_start", "first_stop"))
     asked = asked.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))

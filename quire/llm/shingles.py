@@ -1,13 +1,17 @@
-"""Words and word shingles of a text as arrays of 64-bit hashes.
+"""Words and word shingles of many texts at once, as arrays of 64-bit hashes.
 
 A word is a run of bytes other than space and the control characters tab to carriage
 return. A text with fewer words than a shingle holds has one shingle: all of its words.
+Null texts count as empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import xxhash
+import pyarrow as pa
+import pyarrow.compute
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
@@ -19,23 +23,70 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(text: bytes | None, lower: bool = False) -> np.ndarray:
-    words = (text or b"").lower().split() if lower else (text or b"").split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+_SPACES = np.array([9 <= b <= 13 or b == 32 for b in range(256)])
+_VALUES = np.where(_SPACES, np.uint64(0), mixed(mixed(np.arange(1, 257, dtype=np.uint64) * _STEP)))
+_LOWER_VALUES = np.concatenate([_VALUES[:65], _VALUES[97:123], _VALUES[91:]])  # A to Z count as a to z
+
+
+def text_slices(texts: pa.Array, size: int = 2_000_000) -> Iterator[slice]:
+    """Slices of an array of texts with about ``size`` bytes each, so that memory stays bounded."""
+    ends = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size)))
+        yield slice(start, stop)
+        start = stop
+
+
+def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, text after text, and the number of words in each text.
+
+    A word's hash is a polynomial of its bytes modulo 2**64.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data else np.zeros(0, np.uint8)
+    ends = ends - ends[0]
+    space = _SPACES[raw]
+    opens = np.ones(len(raw) + 1, bool)
+    opens[1:] = np.append(space[:-1], True) if len(raw) else True
+    opens[ends] = True  # texts are apart, whatever they begin with
+    starts = np.flatnonzero(opens[:-1] & ~space)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+    reach = np.diff(np.append(starts, len(raw)))
+    powers = np.cumprod(np.full(int(reach.max()), _STEP))
+    place = np.arange(starts[0], len(raw)) - np.repeat(starts, reach)
+    terms = (_LOWER_VALUES if lower else _VALUES)[raw[starts[0] :]] * powers[place]
+    return mixed(np.add.reduceat(terms, starts - starts[0])), np.diff(np.searchsorted(starts, ends))
 
 
-def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """One hash for each window of ``width`` words, in text order, repeats included."""
-    if len(words) == 0:
-        return words
-    span = min(width, len(words))
-    count = len(words) - span + 1
-    hashes = np.full(count, span, np.uint64)
-    for i in range(span):
-        hashes = mixed(hashes + words[i : i + count])
-    return hashes
+def shingle_hashes(texts: pa.Array, width: int, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of ``width`` words in text order, repeats included, and their number in each text."""
+    words, counts = word_hashes(texts, lower)
+    ends = np.cumsum(counts)
+    sizes = np.where(counts == 0, 0, np.maximum(1, counts - width + 1))
+    text = np.repeat(np.arange(len(counts)), sizes)
+    first = (ends - counts)[text] + np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
+    span = np.minimum(counts, width)[text]
+    hashes = span.astype(np.uint64)
+    for i in range(width):
+        if len(counts) and counts[counts > 0].min(initial=width) >= width:
+            hashes = mixed(hashes + words[first + i])
+        else:
+            inside = i < span
+            hashes[inside] = mixed(hashes[inside] + words[first[inside] + i])
+    return hashes, sizes
 
 
-def text_shingles(text: bytes | None, width: int, lower: bool = False) -> np.ndarray:
-    """The distinct shingles of a text, ascending."""
-    return np.unique(shingle_hashes(word_hashes(text, lower), width))
+def shingle_sets(texts: pa.Array, width: int, lower: bool = False) -> list[np.ndarray]:
+    """The distinct shingles of each text, ascending."""
+    hashes, sizes = shingle_hashes(texts, width, lower)
+    ends = np.cumsum(sizes).tolist()
+    sets = []
+    for start, end in zip([0, *ends], ends, strict=False):
+        found = np.sort(hashes[start:end])
+        sets.append(found[np.append(True, found[1:] != found[:-1])] if len(found) > 1 else found)
+    return sets
