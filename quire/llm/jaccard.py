@@ -32,7 +32,6 @@ from quire.session import broadcast_if_small, checkpointed, ship_package
 from quire.sources.tables import read_table
 
 TALLY_BITS = 22  # the table of shingle counts has 2**22 cells
-SKETCH_BITS = 1024  # at least; large sets have about two bits for each shingle
 BLOCK = 4096
 LARGEST_SMALL_SET = 32
 # Costs in rows: an inverted list entry is counted, matched and compared.
@@ -109,7 +108,8 @@ def _signatures(width: int, percent: int, boundary: int, cells: np.ndarray, hits
         return found[np.argsort(count, kind="stable")[:listed]]
 
     def parity(found: np.ndarray) -> bytes:
-        bits = max(SKETCH_BITS, 1 << (2 * len(found)).bit_length())
+        # Unrelated sets then differ in clearly more places than linked ones can.
+        bits = max(64, 1 << (6 * len(found) * (100 - percent) // (100 + percent)).bit_length())
         odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
         return np.packbits(odd.astype(bool)).tobytes()
 
@@ -198,13 +198,12 @@ def _set_matches(table: pa.Table, percent: int) -> Callable:
 def _links_in_blocks(members: DataFrame, group: str, matching: Callable, percent: int) -> DataFrame:
     """Compare the members of each group and return links ``(a, b)`` that span what matches.
 
-    A group beyond ``BLOCK`` members is dealt into blocks, and each pair of blocks is
-    compared in a task of its own.
+    ``members`` says in ``group_size`` how many members a row's group has. A group beyond
+    ``BLOCK`` members is dealt into blocks, and each pair of blocks is compared on its own.
     """
-    sizes = members.groupBy(group).count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK))
-    dealt = members.join(sizes.drop("count"), group).withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = dealt.withColumn("other", other).withColumn(
+    blocks = F.ceil(F.col("group_size") / BLOCK)
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks))
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).withColumn(
         "run", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
     )
 
@@ -218,7 +217,7 @@ def _links_in_blocks(members: DataFrame, group: str, matching: Callable, percent
                         b.append(ids[start + y])
             yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    payload = [c for c in members.columns if c != group]
+    payload = [c for c in members.columns if c not in (group, "group_size")]
     sorted_runs = paired.select("run", *payload).repartition("run").sortWithinPartitions("run")
     return sorted_runs.mapInArrow(run, "a long, b long")
 
@@ -282,20 +281,22 @@ def _large_set_links(signed: DataFrame, texts: DataFrame, width: int, percent: i
         F.bit_xor(F.xxhash64("doc_id")).alias("who"),
     ).where("lo < hi")
     lists = lists.groupBy("n", "lo", "hi", "who").agg(F.min("key").alias("key"))  # lists of the same sets
-    members = entries.join(lists.select("key"), "key").join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id")
-    near = components(_links_in_blocks(checkpointed(members), "key", _sketch_matches, percent))
+    members = entries.join(lists.select("key", F.col("n").alias("group_size")), "key")
+    members = members.join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    near = components(_links_in_blocks(members, "key", _sketch_matches, percent))
+    near = near.join(near.groupBy("component").agg(F.count("*").alias("group_size")), "component")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
                 found = [x.tobytes() for x in shingle_sets(batch["text"][part], width, lower=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][part], batch["component"][part], pa.array(found, pa.binary())],
-                    ["doc_id", "component", "shingles"],
+                    [*(batch[c][part] for c in ("doc_id", "component", "group_size")), pa.array(found, pa.binary())],
+                    ["doc_id", "component", "group_size", "shingles"],
                 )
 
     clustered = texts.join(broadcast_if_small(near.withColumnRenamed("node", "doc_id")), "doc_id")
-    sets = checkpointed(clustered.mapInArrow(run, "doc_id long, component long, shingles binary"))
+    sets = clustered.mapInArrow(run, "doc_id long, component long, group_size long, shingles binary")
     return _links_in_blocks(sets, "component", _set_matches, percent)
 
 
