@@ -8,35 +8,23 @@ from pyspark.sql import functions as F
 from quire.session import checkpointed
 
 
-def _least_neighbour(links: DataFrame) -> DataFrame:
-    return links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-
-
 def components(links: DataFrame) -> DataFrame:
     """Return ``(node, component)`` for every node of ``links(a, b)``.
 
-    ``component`` is the smallest node reachable. Alternates two steps until nothing
-    changes: link every larger neighbour to the least neighbour, then every smaller one.
-    Each step is a grouped minimum and a join, so a node with very many links costs one
-    row for each task before the shuffle.
+    ``component`` is the smallest node reachable. In each round every node takes the least
+    label among its own and its neighbours', and then the label of that label. A node with
+    very many links costs one row for each task before the shuffle.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = checkpointed(links)
-    state = None
+    links = links.where("a <> b").select("a", "b")
+    links = checkpointed(links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = checkpointed(links.groupBy("a").agg(F.min("b").alias("b")).select(
+        F.col("a").alias("node"), F.least("a", "b").alias("component")
+    ))
     while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.join(_least_neighbour(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.where("a <> b").distinct()
-        small = large.join(_least_neighbour(large), "a")
-        links = checkpointed(
-            small.select(F.col("b").alias("a"), F.col("least").alias("b"))
-            .union(small.select("a", F.col("least").alias("b")))
-            .where("a <> b")
-            .distinct()
-        )
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
-            break
-        state = now
-    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+        seen = links.join(labels, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "component")
+        least = seen.union(labels).groupBy("node").agg(F.min("component").alias("near"), F.max("component").alias("far"))
+        target = labels.select(F.col("node").alias("near"), "component")
+        moved = checkpointed(least.join(target, "near").select("node", "component", (F.col("far") > F.col("component")).alias("open")))
+        labels = moved.select("node", "component")
+        if moved.where("open").isEmpty():
+            return labels

@@ -129,18 +129,17 @@ def _signatures(width: int, percent: int, boundary: int, cells: np.ndarray, hits
     return run
 
 
-def _spanning_links(count: int, matches: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links that connect all members which matches connect, at most ``count - 1`` of them."""
+def _connected(count: int, matches: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[list[int]]:
+    """Groups of two and more members that matches connect."""
     left = np.arange(count)
     while len(left) > 1:
-        queue, left = [int(left[0])], left[1:]
-        while queue and len(left):
-            member = queue.pop()
-            hit = matches(member, left)
-            for other in left[hit].tolist():
-                yield member, other
-                queue.append(other)
-            left = left[~hit]
+        group, left, done = [int(left[0])], left[1:], 0
+        while done < len(group) and len(left):
+            hit = matches(group[done], left)
+            group += left[hit].tolist()
+            left, done = left[~hit], done + 1
+        if len(group) > 1:
+            yield group
 
 
 def _sketch_matches(table: pa.Table, percent: int) -> Callable:
@@ -196,7 +195,7 @@ def _set_matches(table: pa.Table, percent: int) -> Callable:
 
 
 def _links_in_blocks(members: DataFrame, group: str, matching: Callable, percent: int) -> DataFrame:
-    """Compare the members of each group and return links ``(a, b)`` that span what matches.
+    """Compare the members of each group and link what matches connects to its smallest id.
 
     ``members`` says in ``group_size`` how many members a row's group has. A group beyond
     ``BLOCK`` members is dealt into blocks, and each pair of blocks is compared on its own.
@@ -212,9 +211,10 @@ def _links_in_blocks(members: DataFrame, group: str, matching: Callable, percent
             ids, a, b = table["doc_id"].to_numpy(), [], []
             for start, end in run_bounds(table["run"].to_numpy()):
                 if end - start > 1:
-                    for x, y in _spanning_links(end - start, matching(table.slice(start, end - start), percent)):
-                        a.append(ids[start + x])
-                        b.append(ids[start + y])
+                    for found in _connected(end - start, matching(table.slice(start, end - start), percent)):
+                        found = ids[start + np.array(found)]
+                        a += found.tolist()
+                        b += [found.min()] * len(found)
             yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     payload = [c for c in members.columns if c not in (group, "group_size")]
