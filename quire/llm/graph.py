@@ -15,8 +15,8 @@ def components(links: DataFrame) -> DataFrame:
     label among its own and its neighbours', and then the label of that label. A node with
     very many links costs one row for each task before the shuffle.
     """
-    links = links.where("a <> b").select("a", "b")
-    links = checkpointed(links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    links = checkpointed(links.where("a <> b").select(both.alias("link")).select("link.*").distinct())
     labels = checkpointed(links.groupBy("a").agg(F.min("b").alias("b")).select(
         F.col("a").alias("node"), F.least("a", "b").alias("component")
     ))
