@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from quire.llm.ranges import range_of, range_starts
 from quire.llm.runs import run_bounds, whole_runs
-from quire.llm.tokens import default_tokenizer, encoder, text_chunks
+from quire.llm.shingles import text_slices
+from quire.llm.tokens import default_tokenizer, encoder
 from quire.session import ship_package
 from quire.sources.tables import read_table
 
 GROUP_BYTES = 4_000_000
+TEXT_BYTES = 8_000_000  # encoded at once
 
 
 def pack(lengths: np.ndarray, size: int, quadratic: float) -> list[tuple[int, int, int, int, int]]:
@@ -72,9 +74,8 @@ def packed_sequences(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, press = encoder(tokenizer_file), zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for part in text_chunks(texts):
-                frames = [press.compress(ids.tobytes()) for ids in coder.encode(texts[part], end_id)]
+            for part in text_slices(batch["text"], TEXT_BYTES):
+                frames = [press.compress(ids.tobytes()) for ids in coder.encode(batch["text"][part], end_id)]
                 n = len(frames)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(part.start, n), batch["bin"].slice(part.start, n), pa.array(frames, pa.binary())],

@@ -39,28 +39,35 @@ def text_slices(texts: pa.Array, size: int = 2_000_000) -> Iterator[slice]:
         start = stop
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, text after text, and the number of words in each text.
-
-    A word's hash is a polynomial of its bytes modulo 2**64.
-    """
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of the texts, where each word starts in them, and the number of words in each text."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data else np.zeros(0, np.uint8)
     ends = ends - ends[0]
     space = _SPACES[raw]
-    opens = np.ones(len(raw) + 1, bool)
-    opens[1:] = np.append(space[:-1], True) if len(raw) else True
+    opens = np.append(True, space)
     opens[ends] = True  # texts are apart, whatever they begin with
     starts = np.flatnonzero(opens[:-1] & ~space)
+    return raw, starts, np.diff(np.searchsorted(starts, ends))
+
+
+def hashes_at(raw: np.ndarray, starts: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of the words that start at the given places: polynomials of their bytes modulo 2**64."""
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    reach = np.diff(np.append(starts, len(raw)))
+        return np.zeros(0, np.uint64)
+    reach = np.diff(np.append(starts, len(raw)))  # the white space after a word counts as zeros
     powers = np.cumprod(np.full(int(reach.max()), _STEP))
     place = np.arange(starts[0], len(raw)) - np.repeat(starts, reach)
     terms = (_LOWER_VALUES if lower else _VALUES)[raw[starts[0] :]] * powers[place]
-    return mixed(np.add.reduceat(terms, starts - starts[0])), np.diff(np.searchsorted(starts, ends))
+    return mixed(np.add.reduceat(terms, starts - starts[0]))
+
+
+def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, text after text, and the number of words in each text."""
+    raw, starts, counts = word_places(texts)
+    return hashes_at(raw, starts, lower), counts
 
 
 def shingle_hashes(texts: pa.Array, width: int, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:

@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.llm.ranges import range_of, range_starts
-from quire.llm.tokens import default_tokenizer, encoder, text_chunks
+from quire.llm.shingles import text_slices
+from quire.llm.tokens import default_tokenizer, encoder
 from quire.session import new_folder, ship_package
 from quire.sources.tables import read_table
 
 BLOCK_BYTES = 1 << 20
+TEXT_BYTES = 8_000_000  # encoded at once
 BLOCK_SCHEMA = (
     "part long, first_id long, last_id long, tokens_before long, tokens long, doc_ids array<long>, "
     "n_tokens array<long>, ends array<long>, frames binary, dictionary_sha256 string"
@@ -39,7 +41,7 @@ def trained_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int, sample
     chosen = docs.select(F.substring("text", 1, 4000).cast("binary").alias("text"), F.xxhash64("doc_id").alias("h"))
     texts = [bytes(r["text"] or b"") for r in chosen.orderBy("h", "text").limit(samples).collect()]
     try:
-        ids = [x.tobytes() for x in encoder(tokenizer_file).encode(texts, end_id)]
+        ids = [x.tobytes() for x in encoder(tokenizer_file).encode(pa.array(texts, pa.binary()), end_id)]
         return zstandard.train_dictionary(size, ids).as_bytes()
     except zstandard.ZstdError:
         return b""
@@ -71,9 +73,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, press = encoder(tokenizer_file), _compressor(dictionary)
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for part in text_chunks(texts):
-                ids = coder.encode(texts[part], end_id)
+            for part in text_slices(batch["text"], TEXT_BYTES):
+                ids = coder.encode(batch["text"][part], end_id)
                 at = part.start, len(ids)
                 yield pa.RecordBatch.from_arrays(
                     [batch["part"].slice(*at), batch["doc_id"].slice(*at), pa.array([len(x) for x in ids], pa.int64()),

@@ -5,6 +5,13 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from quire.llm.shingles import hashes_at, word_places
+
+SEPARATOR = "|"
+JOINED = 500  # words that are encoded in one call
 
 
 class WordEncoder:
@@ -12,53 +19,70 @@ class WordEncoder:
 
     The tokenizer must split at white space and drop it; the ids of a text are then the
     ids of its words in order. Corpora repeat most of their words, which makes this
-    several times faster than encoding whole texts. At most ``max_words`` words are remembered.
+    several times faster than encoding whole texts. Words are remembered by a 64-bit hash,
+    at most about ``max_words`` of them.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 3_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        (self._separator,) = self._tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self._max_words = max_words
+        vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
+        self.dtype = np.uint16 if vocabulary <= 65536 else np.uint32
         self._forget()
 
-    @property
-    def dtype(self) -> type:
-        """The smallest unsigned type that holds every id."""
-        return np.uint16 if self._tokenizer.get_vocab_size(with_added_tokens=True) <= 65536 else np.uint32
-
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
-        self._ids, self._starts, self._sizes = (np.zeros(0, np.int64) for _ in range(3))
-
-    def _learn(self, words: list[bytes]) -> None:
-        new = list(set(words) - self._places.keys())
-        if not new:
-            return
-        if len(self._places) + len(new) > self._max_words and self._places:
-            self._forget()
-            new = list(set(words))
-        encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        sizes = np.array([len(x) for x in ids], np.int64)
-        self._places.update(zip(new, range(len(self._sizes), len(self._sizes) + len(new)), strict=True))
-        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
-        self._sizes = np.concatenate([self._sizes, sizes])
-        self._ids = np.concatenate([self._ids, np.array([i for x in ids for i in x], np.int64)])
-
-    def encode(self, texts: list[bytes | None], end_id: int) -> list[np.ndarray]:
+        self._known, self._ids = np.zeros(0, np.uint64), np.zeros(0, self.dtype)
+        self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words and how many each has. Words are joined by a separator that none of them holds."""
+        alone = [SEPARATOR in w for w in words]
+        plain = [w for w, a in zip(words, alone, strict=True) if not a]
+        joined = [f" {SEPARATOR} ".join([*plain[i : i + JOINED], ""]) for i in range(0, len(plain), JOINED)]
+        found = [np.array(e.ids, self.dtype) for e in self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        flat = np.concatenate(found) if found else np.zeros(0, self.dtype)
+        cuts = np.flatnonzero(flat == self._separator)
+        sizes, ids = np.diff(np.append(-1, cuts)) - 1, flat[flat != self._separator]
+        if any(alone):
+            others = [self._tokenizer.encode(w, add_special_tokens=False).ids for w, a in zip(words, alone, strict=True) if a]
+            order = np.argsort(np.argsort(alone, kind="stable"), kind="stable")  # back to the order of the words
+            sizes = np.append(sizes, [len(x) for x in others]).astype(np.int64)
+            starts = np.cumsum(sizes) - sizes
+            ids = np.append(ids, np.array([i for x in others for i in x], self.dtype))
+            sizes, starts = sizes[order], starts[order]
+            ids = ids[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+        return ids, sizes
+
+    def _learn(self, hashes: np.ndarray, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        words = [raw[a:b].tobytes().split(None, 1)[0] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        ids, sizes = self._encoded([w.decode("utf-8", "replace") for w in words])
+        known = np.append(self._known, hashes)
+        order = np.argsort(known)
+        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(sizes) - sizes)[order]
+        self._sizes, self._known = np.append(self._sizes, sizes)[order], known[order]
+        self._ids = np.append(self._ids, ids)
+
+    def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """Ids of each text and ``end_id``. A null text is empty."""
-        split = [(t or b"").split() for t in texts]
-        words = [w for ws in split for w in ws]
-        self._learn(words)
-        place = np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))
+        raw, starts, counts = word_places(texts)
+        codes, distinct = pd.factorize(hashes_at(raw, starts))
+        first = np.zeros(len(distinct), np.int64)
+        first[codes[::-1]] = np.arange(len(starts))[::-1]
+        if len(self._known) > self._max_words:
+            self._forget()
+        new = np.append(self._known, ~distinct[-1:])[np.searchsorted(self._known, distinct)] != distinct
+        if new.any():
+            self._learn(distinct[new], raw, starts[first[new]], np.append(starts[1:], len(raw))[first[new]])
+        place = np.searchsorted(self._known, distinct)[codes]
         sizes = self._sizes[place]
         ends = np.cumsum(sizes)
         flat = self._ids[np.repeat(self._starts[place] - (ends - sizes), sizes) + np.arange(sizes.sum())]
-        text_ends = np.concatenate([[0], ends])[np.cumsum([len(ws) for ws in split])]
-        parts = np.split(flat, text_ends[:-1]) if len(texts) else []
-        return [np.append(p, end_id).astype(self.dtype) for p in parts]
+        text_ends = np.append(0, ends)[np.cumsum(counts)]
+        return [np.append(p, self.dtype(end_id)) for p in np.split(flat, text_ends[:-1])] if len(texts) else []
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -71,17 +95,6 @@ def encoder(tokenizer_file: str) -> WordEncoder:
     return _ENCODERS[tokenizer_file]
 
 
-def text_chunks(texts: list[bytes | None], size: int = 4_000_000) -> list[slice]:
-    """Slices of a batch with about ``size`` bytes of text each, so that memory stays bounded."""
-    slices, start, held = [], 0, 0
-    for i, text in enumerate(texts):
-        held += len(text or b"")
-        if held >= size:
-            slices.append(slice(start, i + 1))
-            start, held = i + 1, 0
-    return [*slices, slice(start, len(texts))] if start < len(texts) else slices
-
-
 def default_tokenizer() -> str:
     """The word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
