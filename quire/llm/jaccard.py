@@ -60,7 +60,7 @@ def small_set_boundary(sizes: dict[int, int], percent: int) -> int:
 def _digests(width: int):
     """Per document the size and digest of its set; then the cells with many shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally, waiting, held = np.zeros(1 << TALLY_BITS, np.int64), [], 0
+        tally, waiting, held = np.zeros(1 << TALLY_BITS, np.int32), [], 0
 
         def rows(**columns) -> pa.RecordBatch:
             nulls = pa.nulls(len(next(iter(columns.values()))), pa.int64())
@@ -79,13 +79,13 @@ def _digests(width: int):
                 yield rows(doc_id=batch["doc_id"][part], n_shingles=sizes, low=sums[0].view(np.int64), high=sums[1].view(np.int64))
                 waiting.append((flat >> np.uint64(64 - TALLY_BITS)).astype(np.int32))
                 held += len(flat)
-                if held > 8_000_000:
-                    tally += np.bincount(np.concatenate(waiting), minlength=len(tally))
+                if held > 2_000_000:
+                    tally += np.bincount(np.concatenate(waiting), minlength=len(tally)).astype(np.int32)
                     waiting, held = [], 0
         if waiting:
-            tally += np.bincount(np.concatenate(waiting), minlength=len(tally))
+            tally += np.bincount(np.concatenate(waiting), minlength=len(tally)).astype(np.int32)
         cells = np.flatnonzero(tally > 7 + 8 * tally.mean())
-        yield rows(cell=cells, hits=tally[cells])
+        yield rows(cell=cells, hits=tally[cells].astype(np.int64))
 
     return run
 

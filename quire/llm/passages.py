@@ -30,7 +30,7 @@ from quire.sources.tables import read_table
 WIDTH = 5
 FUNCTIONS = 3
 GRID = 64  # runs of a first document are cut out on a grid, so that many partners share a cut
-CHUNK = 16_000_000  # bytes of text whose windows are paired at once
+CHUNK = 4_000_000  # bytes of text whose windows are paired at once
 
 
 def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int):
@@ -196,8 +196,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) -
 
     Returns ``(doc_id, first_doc_id, start_word, end_word, similarity)``: words from
     ``start_word`` up to, not including, ``end_word`` of ``doc_id`` are at least ``percent``
-    per cent like a passage of ``first_doc_id``, which has the smaller id. Overlapping finds
-    in one document are one row, which names the earliest document. Documents with fewer
+    per cent like a passage of ``first_doc_id``, which has a smaller id; it is the first one
+    of all or the first one of a batch. Overlapping finds in one document are one row. Documents with fewer
     words, null texts and rows with a null ``doc_id`` hold no passages.
     """
     ship_package(docs.sparkSession)

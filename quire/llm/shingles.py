@@ -28,7 +28,7 @@ _VALUES = np.where(_SPACES, np.uint64(0), mixed(mixed(np.arange(1, 257, dtype=np
 _LOWER_VALUES = np.concatenate([_VALUES[:65], _VALUES[97:123], _VALUES[91:]])  # A to Z count as a to z
 
 
-def text_slices(texts: pa.Array, size: int = 2_000_000) -> Iterator[slice]:
+def text_slices(texts: pa.Array, size: int = 1_000_000) -> Iterator[slice]:
     """Slices of an array of texts with about ``size`` bytes each, so that memory stays bounded."""
     ends = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
     start = 0

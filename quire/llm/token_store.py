@@ -25,7 +25,7 @@ from quire.session import new_folder, ship_package
 from quire.sources.tables import read_table
 
 BLOCK_BYTES = 1 << 20
-TEXT_BYTES = 8_000_000  # encoded at once
+TEXT_BYTES = 1_000_000  # encoded at once
 BLOCK_SCHEMA = (
     "part long, first_id long, last_id long, tokens_before long, tokens long, doc_ids array<long>, "
     "n_tokens array<long>, ends array<long>, frames binary, dictionary_sha256 string"
@@ -136,7 +136,7 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: list[int] | None =
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = _decompressor(dictionary)
         for batch in batches:
-            for block in batch.to_pylist():
+            for block in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 if block["dictionary_sha256"] != digest:
                     raise ValueError("a block was written with another dictionary")
                 rows, start, at = [], block["base"] + block["tokens_before"], 0
