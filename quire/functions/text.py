@@ -76,7 +76,7 @@ def _treebank_spacing(sentence: Column) -> Column:
     # between digits (1,000 and 3:50), and other punctuation and symbols.
     s = F.regexp_replace(s, "\\.{2,}|--|(?<!\\d)[,:]|[,:](?!\\d)|[;@#$%&?!*+=|~^\\[\\](){}<>]", " $0 ")
     # The sentence-final period, possibly followed by closing quotes or brackets.
-    s = F.regexp_replace(s, "(?<![.\\s])\\.((?:\\s*(?:''|[')\\]}>]))*\\s*)$", " .$1")
+    s = F.regexp_replace(s, "(?<![.\\s])\\.([\\s')\\]}>]*)$", " .$1")
     # Single quotes that open or close a quotation (before clitics are split off).
     s = F.regexp_replace(s, "(^|(?<=\\s))'(?=[^\\s'])", "' ")
     s = F.regexp_replace(s, "(?<=[^\\s'])'(?=\\s|$)", " '")

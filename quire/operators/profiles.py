@@ -50,7 +50,8 @@ def vocabulary_by_category(bags: DataFrame, products: DataFrame, k: int = 20) ->
     """
     per_product_terms = (
         bags.where(F.col("asin").isNotNull())
-        .select("asin", F.explode("bow").alias("term"))
+        .select("asin", F.explode_outer("bow").alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("asin", "term").agg(F.count(F.lit(1)).alias("n"))
     )
     per_product_reviews = bags.where(F.col("asin").isNotNull()).groupBy("asin").agg(F.count(F.lit(1)).alias("reviews"))

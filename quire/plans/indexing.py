@@ -53,8 +53,9 @@ def index_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.indexed_arrays(review_index(spark, data_dir, "overall"), "overall")
 
 
-def indexed_sample_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return inspect.take_rows(index_reviews(spark, data_dir), n)
+def indexed_sample_rows(spark: SparkSession, data_dir: str, n: int = 5, order_by: str | None = None) -> DataFrame:
+    """``n`` indexed reviews; with ``order_by`` the first by that column."""
+    return inspect.take_rows(index_reviews(spark, data_dir), n, order_by)
 
 
 def tfidf_keywords_per_review(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from quire.plans.corpus import SUBSET_FRACTION, SUBSET_SEED, current, english_do
 from quire.plans.indexing import MIN_DF, VOCAB_SIZE, review_index
 from quire.session import new_folder
 from quire.sources import artifacts
-from quire.sources.json_lines import ensure_absent
+from quire.sources.json_lines import any_path_matches
 
 TOP_TERMS = 20
 MAX_ITER = 10
@@ -85,13 +85,13 @@ def subset_index(spark: SparkSession, data_dir: str) -> features.Index:
 def train_topic_models(index: features.Index, model_root: str, ks=topics.DEFAULT_KS) -> DataFrame:
     """Save the vocabulary, fit one model per k and save each model's top terms.
 
-    Every topic folder is checked before anything is written, so a rerun into a used
-    root fails without replacing the vocabulary beside older topics. Returns
+    A root that holds any saved model is refused before anything is written, so the
+    vocabulary beside older topics is never replaced. Returns
     (k, topic, rank, term_id, term, weight).
     """
     spark = index.rows.sparkSession
-    folders = [artifacts.topic_folder(model_root, k) for k in ks]
-    ensure_absent(spark, *folders)
+    if any_path_matches(spark, f"{model_root.rstrip('/')}/lda_*"):
+        raise FileExistsError(f"{model_root} holds saved models already")
     data = fit_data(index)
     artifacts.save_vocabulary(index.vocabulary, f"{model_root.rstrip('/')}/vocabulary")
     described = []

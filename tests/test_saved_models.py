@@ -100,3 +100,21 @@ def test_consistency_check_reports_conflicting_lines(spark, vocab):
     saved = spark.createDataFrame(rows, "folder string, file_name string, " + artifacts.TOPIC_SCHEMA)
     r = saved_models.consistency_check(saved_models.model_lines(saved), vocab).first()
     assert (r["n_topics"], r["unknown_ids"], r["bad_weights"], r["ok"]) == (1, 1, 1, False)
+
+
+def test_used_model_root_is_refused(spark, scratch_dir):
+    from types import SimpleNamespace
+
+    from quire.plans.modelling import train_topic_models
+
+    rows = spark.range(1)
+    rows.write.json(f"{scratch_dir}/lda_3_model_description")
+    with pytest.raises(FileExistsError):
+        train_topic_models(SimpleNamespace(rows=rows), scratch_dir, ks=(2,))
+
+
+def test_topics_without_weights_are_bad(spark):
+    models = spark.createDataFrame([("m", 0, [0, 1], None)], "model string, topic int, termIndices array<int>, termWeights array<double>")
+    vocabulary = spark.createDataFrame([(0, "a"), (1, "b")], "term_id int, term string")
+    row = saved_models.consistency_check(models, vocabulary).first()
+    assert row["bad_weights"] == 1 and not row["ok"]
