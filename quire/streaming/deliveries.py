@@ -16,8 +16,10 @@ Per batch:
 * ``records`` and ``quarantine``: good records and rejected lines with reasons.
 * optional ``daily`` counts: per review date, records on time or late, where a
   record is late when its review time is more than the allowed lateness below the
-  largest review time among records that arrived strictly earlier. The only state
-  carried between batches is that running maximum (``maxima``).
+  largest review time among records that arrived strictly earlier. Between batches
+  one row of state is carried (``maxima``): the last arrival time, the largest review
+  time before it and the largest of all. Records that share an arrival time are
+  therefore judged alike, however the stream is cut into batches.
 * optional ``docs`` and ``term_deltas``: the latest bag of each review seen in the
   batch, and the change it makes to document and corpus frequencies, withdrawing the
   counts of the version it supersedes.
@@ -26,7 +28,7 @@ Per batch:
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,10 +38,12 @@ from quire.operators.analysis import stem_bags
 from quire.operators.corpus import latest_versions, utc_date
 from quire.operators.vocabulary import term_stats
 from quire.sources import deliveries
+from quire.session import broadcast_if_small
 from quire.sources.json_lines import path_exists
 
 RAW_SCHEMA = "delivery_seq bigint, arrived_at timestamp, file_name string, line_no int, line string"
 LATENESS_SECONDS = 7 * 24 * 3600
+MAXIMA_SCHEMA = "last_arrival bigint, max_before bigint, max_time bigint"  # arrival in microseconds
 
 
 def batch_path(root: str, table: str, batch_id: int) -> str:
@@ -73,9 +77,6 @@ class DeliveryBatches:
     daily_counts: bool = False
     stop_set: DataFrame | None = None
     lateness_seconds: int = LATENESS_SECONDS
-    # Running maximum of review time after each batch this process has written; a
-    # batch whose predecessor is not here reads it from the written ``maxima``.
-    _running: dict = field(default_factory=dict, repr=False)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -100,11 +101,10 @@ class DeliveryBatches:
 
     def _daily(self, spark: SparkSession, records: DataFrame, batch_id: int) -> None:
         timed = records.where(F.col("unix_review_time").isNotNull()).select("arrived_at", "unix_review_time")
-        if batch_id - 1 in self._running:
-            prev_max = self._running[batch_id - 1]
-        else:
-            before = earlier(spark, self.root, "maxima", batch_id)
-            prev_max = before.agg(F.max("max_time")).first()[0] if before is not None else None
+        written = batch_path(self.root, "maxima", batch_id - 1)
+        known = spark.read.parquet(written).first() if path_exists(spark, written) else (None, None, None)
+        last_arrival, max_before, max_time = known
+        carried = F.when(F.unix_micros("arrived_at") > F.lit(last_arrival), F.lit(max_time)).otherwise(F.lit(max_before))
         # Largest review time among records that arrived strictly earlier within the
         # batch, as a two-level prefix maximum: one row per arrival time, a running
         # maximum within each arrival hour (hours in parallel), and a running maximum
@@ -119,21 +119,24 @@ class DeliveryBatches:
             "hour", F.max("hour_max").over(over_hours).alias("before_hour")
         )
         prior = per_time.join(hour_prior, "hour").select(
-            "arrived_at",
-            F.greatest(F.max("m").over(in_hour), F.col("before_hour"), F.lit(prev_max).cast("bigint")).alias("prior_max"),
+            "arrived_at", "m",
+            F.greatest(F.max("m").over(in_hour), F.col("before_hour"), carried.cast("bigint")).alias("prior_max"),
         )
-        flagged = timed.join(prior, "arrived_at").withColumn(
+        flagged = timed.join(prior.drop("m"), "arrived_at").withColumn(
             "late", F.coalesce(F.col("unix_review_time") < F.col("prior_max") - self.lateness_seconds, F.lit(False))
         )
         counts = flagged.groupBy(utc_date(F.col("unix_review_time")).alias("review_date")).agg(
             F.count_if(~F.col("late")).alias("n_on_time"), F.count_if("late").alias("n_late")
         )
         self._write(counts, "daily", batch_id)
-        batch_max = timed.agg(F.max("unix_review_time").alias("m")).first()["m"]
-        known = [v for v in (prev_max, batch_max) if v is not None]
-        running = max(known) if known else None
-        self._running[batch_id] = running
-        self._write(spark.createDataFrame([(running,)], "max_time bigint"), "maxima", batch_id)
+        top = prior.agg(F.max(F.struct(F.unix_micros("arrived_at"), "prior_max", "m"))).first()[0]
+        if top is not None:
+            arrival, prior_max, _ = top
+            seen = max(v for v in top[1:] if v is not None)
+            max_before = prior_max if last_arrival is None or arrival >= last_arrival else seen
+            last_arrival = arrival if last_arrival is None else max(arrival, last_arrival)
+            max_time = seen if max_time is None else max(seen, max_time)
+        self._write(spark.createDataFrame([(last_arrival, max_before, max_time)], MAXIMA_SCHEMA), "maxima", batch_id)
 
     def _term_deltas(self, spark: SparkSession, records: DataFrame, batch_id: int) -> None:
         bags = stem_bags(records, "review_id", "review_text", self.stop_set, keep=("arrived_at", "delivery_seq"))
@@ -145,9 +148,10 @@ class DeliveryBatches:
         added = term_stats(latest)
         older = earlier(spark, self.root, "docs", batch_id)
         if older is not None:
-            previous = latest_versions(older, "review_id", ("arrived_at", "delivery_seq"),
+            # Only the reviews of this batch are regrouped, not all that came before.
+            again = older.join(broadcast_if_small(latest.select("review_id")), "review_id", "left_semi")
+            replaced = latest_versions(again, "review_id", ("arrived_at", "delivery_seq"),
                                        ("review_id", "arrived_at", "delivery_seq", "bow"))
-            replaced = previous.join(latest.select("review_id"), "review_id")
             removed = term_stats(replaced).select(
                 "term", (-F.col("corpus_freq")).alias("corpus_freq"), (-F.col("doc_freq")).alias("doc_freq")
             )
@@ -159,10 +163,11 @@ class DeliveryBatches:
 
 
 def start(spark: SparkSession, source: str, checkpoint: str, process: Callable[[DataFrame, int], None],
-          files_per_batch: int = 1) -> StreamingQuery:
+          files_per_batch: int = 1000) -> StreamingQuery:
     """Process every file now present under ``source`` and stop (``availableNow``).
 
-    Restarting with the same ``checkpoint`` continues where the last run stopped.
+    Restarting with the same ``checkpoint`` continues where the last run stopped. A
+    batch takes up to ``files_per_batch`` files; results do not depend on it.
     """
     stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     return (

@@ -97,3 +97,27 @@ def test_term_frequencies_retract_superseded_versions(spark, scratch_dir, small)
             expected[t] = (d + 1, c + bag.count(t))
     assert got == expected
     assert "guard" not in got
+
+
+# Made-up records (arrival hour, review day); several arrive at the same time and some arrive out of order.
+TIMED = [(0, 10), (1, 40), (1, 20), (1, 60), (2, 45), (2, 55), (2, 90), (2, 70), (5, 80), (4, 85), (6, 95)]
+
+
+@pytest.mark.parametrize("cuts", [[], [3], [2, 6], [1, 2, 3, 4, 5, 6, 7, 8]])
+def test_late_counts_do_not_depend_on_batches(spark, scratch_dir, cuts):
+    rows = [(i, T0 + dt.timedelta(hours=hour), "f", i, line(i, "text", day * 86400)) for i, (hour, day) in enumerate(TIMED)]
+    process = stream.DeliveryBatches(scratch_dir, daily_counts=True)
+    for batch_id, (start, end) in enumerate(zip([0, *cuts], [*cuts, len(rows)], strict=True)):
+        process(spark.createDataFrame(rows[start:end], SCHEMA), batch_id)
+    late = {d for h, d in TIMED if any(d < other - 7 for hour, other in TIMED if hour < h)}
+    counts = stream.daily_review_counts(spark, scratch_dir).where("n_late > 0").collect()
+    assert {(r["review_date"] - dt.date(1970, 1, 1)).days for r in counts} == late
+
+
+def test_one_batch_takes_several_files(spark, scratch_dir):
+    source, seen = os.path.join(scratch_dir, "landing"), []
+    for chunk in (ROWS[:3], ROWS[3:6], ROWS[6:]):
+        spark.createDataFrame(chunk, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    query = stream.start(spark, source, os.path.join(scratch_dir, "checkpoint"), lambda df, i: seen.append(df.count()))
+    query.awaitTermination()
+    assert seen == [len(ROWS)]
