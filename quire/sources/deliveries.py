@@ -99,7 +99,11 @@ def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     Added columns: one per expected field under its JSON name (NULL unless the value
     fits), ``is_json``, ``is_object``, ``types_ok`` (every present non-null field fits
     its type) and ``reason`` (NULL for a good line, else the first rejection reason).
+    An id that is not an integer counts as missing. Of a name that an object repeats the
+    last value holds; the session setting for this is turned on here and stays on,
+    because Spark reads it when the query runs.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     trimmed = F.regexp_replace(F.col(line_col), "^[ \\t\\n\\r]+|[ \\t\\n\\r]+$", "")
     parsed = df.withColumn("_trimmed", trimmed).withColumn("_v", F.try_parse_json("_trimmed"))
     v = F.col("_v")
@@ -127,7 +131,7 @@ def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     reason = (
         F.when(~F.col("is_json"), "not_json")
         .when(~F.col("is_object"), "not_object")
-        .when(id_kind.isNull() | (id_kind == "VOID"), "missing_id")
+        .when(id_kind.isNull() | (id_kind != "BIGINT"), "missing_id")
         .when(~F.col("types_ok"), "bad_type")
         .when(overall.isNotNull() & ((overall < 1.0) | (overall > 5.0)), "out_of_range")
     )

@@ -22,7 +22,7 @@ def brute_force(line):
         return "not_json", None
     if not isinstance(v, dict):
         return "not_object", None
-    if v.get("reviewId") is None:
+    if type(v.get("reviewId")) is not int or abs(v["reviewId"]) >= 2**63:
         return "missing_id", v
 
     def fits(x, t):
@@ -74,6 +74,8 @@ LINES = [
     '{"reviewId": 19, "reviewText": null, "overall": null}',
     '{"reviewId": 20, "overall": 1e0}',
     '{"reviewId": 21, "summary": "]} still text {["}',
+    '{"reviewId": 22, "overall": 9, "overall": 3, "style": {"a": 1, "a": 2}}',
+    '{"reviewId": 23, "reviewId": null}',
 ]
 
 
@@ -94,6 +96,7 @@ def test_values_of_good_lines_are_kept_exactly(spark):
     by_id = {r["review_id"]: r for r in records}
     assert by_id[3]["review_text"] == 'café "quoted" \\ done' and by_id[3]["helpful"] == [1, 2]
     assert by_id[2]["overall"] == 4.0 and by_id[20]["overall"] == 1.0
+    assert by_id[22]["overall"] == 3.0  # the last value of a repeated name
     assert by_id[19]["review_text"] is None and by_id[21]["summary"] == "]} still text {["
 
 
