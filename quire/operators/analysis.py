@@ -21,10 +21,7 @@ from pyspark.sql import functions as F
 from quire.functions import text
 from quire.functions.tagging import best_tags, tag_tokens
 from quire.functions.udfs import ascii_fold, stem_word, stem_words
-from quire.session import broadcast_if_small, collect_bounded, ship_package
-
-# Above this many stop words the filter becomes a join instead of an in-memory set.
-STOP_SET_MAX = 100_000
+from quire.session import broadcast_if_small, ship_package
 
 
 def normalise_word(word: Column) -> Column:
@@ -42,35 +39,14 @@ def stop_word_set(stop_words: DataFrame) -> DataFrame:
     )
 
 
-def stop_terms(stop_set: DataFrame) -> list[str] | None:
-    """The stop words as a list when there are few enough to ship with each task, else None."""
-    try:
-        rows = collect_bounded(stop_set.select("word"), STOP_SET_MAX, "stop word set")
-    except ValueError:
-        return None
-    return [r["word"] for r in rows]
-
-
-def drop_stop_words(bags: DataFrame, id_col: str, bag_col: str, stop_set: DataFrame) -> DataFrame:
+def drop_stop_words(bags: DataFrame, bag_col: str, stop_set: DataFrame) -> DataFrame:
     """Remove stop words from an array column, keeping order and repeats.
 
-    A bounded stop list becomes a hash set inside a ``filter`` expression (no shuffle).
-    An unbounded one is anti-joined against the exploded bags, which are then regrouped.
+    Stop lists are maintained by hand and do not grow with the corpus, so the words
+    become a hash set inside a ``filter`` expression and nothing is shuffled.
     """
-    terms = stop_terms(stop_set)
-    if terms is not None:
-        return bags.withColumn(bag_col, text.drop_words(F.col(bag_col), terms))
-    others = [c for c in bags.columns if c != bag_col]
-    exploded = bags.select(id_col, F.posexplode(bag_col).alias("pos", "term"))
-    kept = exploded.join(stop_set.select(F.col("word").alias("term")), "term", "left_anti")
-    regrouped = kept.groupBy(id_col).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "term"))), lambda s: s["term"]).alias(bag_col)
-    )
-    return (
-        bags.select(*others)
-        .join(regrouped, id_col, "left")
-        .withColumn(bag_col, F.coalesce(F.col(bag_col), F.array().cast("array<string>")))
-    )
+    terms = [r["word"] for r in stop_set.select("word").collect()]
+    return bags.withColumn(bag_col, text.drop_words(F.col(bag_col), terms))
 
 
 def folded(text_col: str | Column) -> Column:
@@ -95,13 +71,13 @@ def stem_bags(docs: DataFrame, id_col: str, text_col: str, stop_set: DataFrame,
     words = docs.select(id_col, *keep, text.words(source).alias("words"))
     stems = words.select(id_col, *keep, stem_words(F.col("words")).alias("bow"))
     stops = stemmed_stop_set(stop_set) if stem_stop_words else stop_set
-    return drop_stop_words(stems, id_col, "bow", stops)
+    return drop_stop_words(stems, "bow", stops)
 
 
 def word_bags(docs: DataFrame, id_col: str, text_col: str, stop_set: DataFrame) -> DataFrame:
     """Lower-cased runs of letters a-z without stop words, unstemmed and unfolded."""
     words = docs.select(id_col, text.words(F.col(text_col)).alias("bow"))
-    return drop_stop_words(words, id_col, "bow", stop_set)
+    return drop_stop_words(words, "bow", stop_set)
 
 
 def token_stems(docs: DataFrame, text_col: str) -> DataFrame:
@@ -172,4 +148,4 @@ def analysed_bags(docs: DataFrame, id_col: str, text_col: str, stop_set: DataFra
     words = grouped.select(id_col, *keep, F.transform("kept", lambda s: s["word"]).alias("words"))
     stems = words.select(id_col, *keep, stem_words(F.col("words")).alias("bow"))
     stops = stemmed_stop_set(stop_set) if stem_stop_words else stop_set
-    return drop_stop_words(stems, id_col, "bow", stops)
+    return drop_stop_words(stems, "bow", stops)

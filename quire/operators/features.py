@@ -18,6 +18,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.operators.analysis import stem_bags
 from quire.operators.vocabulary import vocabulary_fit
 from quire.session import collect_bounded
 
@@ -32,9 +33,12 @@ class Index:
     idf: list[float]
     n_docs: int
     id_col: str
+    bags: DataFrame
 
     def release(self) -> None:
-        self.rows.unpersist()
+        """Free all that the index keeps in memory."""
+        for kept in (self.rows, self.vocabulary, self.bags):
+            kept.unpersist()
 
 
 def idf_values(doc_freqs: list[int], n_docs: int) -> list[float]:
@@ -61,7 +65,17 @@ def index_corpus(bags: DataFrame, id_col: str, vocab_size: int = 5000, min_df: f
         rows = bags.withColumn("vector_tf", F.lit(None)).withColumn("features", F.lit(None))
     if persist:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    return Index(rows, vocab, terms, idf, n_docs, id_col)
+    return Index(rows, vocab, terms, idf, n_docs, id_col, bags)
+
+
+def index_texts(docs: DataFrame, text_col: str, stop_set: DataFrame, vocab_size: int = 5000, min_df: float = 2.0) -> Index:
+    """Analyse and index a column of texts in one call.
+
+    No key is needed: every row is a document of its own, repeated rows too, and gets a
+    ``row_id``. The indexed rows keep the text.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row_id"), text_col)
+    return index_corpus(stem_bags(numbered, "row_id", text_col, stop_set, keep=(text_col,)), "row_id", vocab_size, min_df)
 
 
 def _vector_arrays(vector_col: str, prefix: str) -> list:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.operators.vocabulary import first_occurrences
+from quire.operators.vocabulary import term_occurrences
 
 RATINGS = (1.0, 2.0, 3.0, 4.0, 5.0)
 
@@ -34,9 +34,8 @@ def top_terms_per_product(bags: DataFrame, k: int = 10) -> DataFrame:
 def vocabulary_by_rating(bags: DataFrame, k: int = 20) -> DataFrame:
     """(overall, rank, term, corpus_freq, doc_freq) for ratings 1.0 to 5.0."""
     rated = bags.where(F.col("overall").isin(*RATINGS))
-    pairs = rated.select("overall", F.explode(first_occurrences(F.col("bow"))).alias("e"))
-    counts = pairs.groupBy("overall", F.col("e.term").alias("term")).agg(
-        F.count(F.lit(1)).alias("corpus_freq"), F.count_if("e.first").alias("doc_freq")
+    counts = term_occurrences(rated, keep=("overall",)).groupBy("overall", "term").agg(
+        F.count(F.lit(1)).alias("corpus_freq"), F.count_if("first").alias("doc_freq")
     )
     top = top_k_per_group(counts, ["overall"], [F.desc("corpus_freq"), F.asc("term")], k)
     return top.select("overall", F.col("rank").cast("int"), "term", "corpus_freq", "doc_freq")

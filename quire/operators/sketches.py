@@ -1,6 +1,6 @@
 """Approximate profiles that stay cheap for the largest groups.
 
-Each uses a mergeable sketch as the aggregation buffer (HyperLogLog++ for distinct
+Each uses a mergeable sketch as the aggregation buffer (HyperLogLog for distinct
 counts, Greenwald-Khanna summaries for quantiles), so partial aggregates are merged
 after the shuffle and no group is ever materialised in one task.
 """
@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from quire.operators.profiles import RATINGS
 
 
-def approx_distinct_terms(bags: DataFrame, group_col: str = "asin", rsd: float = 0.01) -> DataFrame:
+def approx_distinct_terms(bags: DataFrame, group_col: str = "asin", log2_cells: int = 12) -> DataFrame:
     """(group, n_reviews, approx_distinct): documents per group and an estimate of its distinct stems.
 
-    ``rsd`` is the relative standard deviation of the HyperLogLog++ estimate; small
-    cardinalities are counted exactly by its sparse representation. Groups whose bags
-    are all empty keep their row with 0.
+    The HyperLogLog sketch of a group with few stems is a short list; it grows to at most
+    ``2 ** log2_cells`` cells, for a standard error of about 1.6% with 12. Documents are
+    counted in the same pass. Groups whose bags are all empty keep their row with 0.
     """
-    keyed = bags.where(F.col(group_col).isNotNull())
-    reviews = keyed.groupBy(group_col).agg(F.count(F.lit(1)).alias("n_reviews"))
-    terms = keyed.select(group_col, F.explode_outer("bow").alias("term")).groupBy(group_col).agg(
-        F.approx_count_distinct("term", rsd).alias("approx_distinct")
+    terms = bags.where(F.col(group_col).isNotNull()).select(
+        group_col, F.posexplode_outer(F.array_distinct("bow")).alias("place", "term")
+    )
+    return terms.groupBy(group_col).agg(
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_reviews"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("term", F.lit(log2_cells))).alias("approx_distinct"),
     )
-    return reviews.join(terms, group_col).select(group_col, "n_reviews", F.col("approx_distinct").cast("bigint"))
 
 
 def approx_length_quantiles(bags: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
@@ -48,6 +49,8 @@ def heavy_terms(bags: DataFrame, share: float = 0.001) -> DataFrame:
     Counts are exact grouped counts (with map-side partial aggregation), which meet
     any approximation bound; the total is a scalar subquery over the same counts.
     """
-    counts = bags.select(F.explode("bow").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("approx_count"))
+    # A plain explode would add a filter on the bag that repeats the text analysis.
+    terms = bags.select(F.explode_outer("bow").alias("term")).where(F.col("term").isNotNull())
+    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("approx_count"))
     total = counts.select(F.sum("approx_count")).scalar()
     return counts.where(F.col("approx_count") >= F.lit(share) * total)

@@ -16,26 +16,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_occurrences(bag) -> "F.Column":
-    """The sorted bag as (term, first) structs, ``first`` marking a term's first copy.
+def term_occurrences(bags: DataFrame, bag_col: str = "bow", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per term occurrence: (*keep, term, first), ``first`` marking a bag's first copy of the term.
 
-    Each element is paired with its predecessor through ``arrays_zip`` so the sort
-    runs once per bag and the scan is linear.
+    The sorted bag is a column of its own, so each bag is sorted once; every element is
+    then paired with its predecessor.
     """
-    ordered = F.array_sort(bag)
-    previous = F.slice(F.concat(F.array(F.lit(None).cast("string")), ordered), 1, F.size(ordered))
-    return F.transform(
-        F.arrays_zip(ordered.alias("t"), previous.alias("p")),
+    ordered = bags.select(*keep, F.array_sort(bag_col).alias("ordered"))
+    previous = F.slice(F.concat(F.array(F.lit(None).cast("string")), F.col("ordered")), 1, F.size("ordered"))
+    marked = F.transform(
+        F.arrays_zip(F.col("ordered").alias("t"), previous.alias("p")),
         lambda e: F.struct(e["t"].alias("term"), (e["p"].isNull() | (e["t"] != e["p"])).alias("first")),
     )
+    return ordered.select(*keep, F.explode(marked).alias("e")).select(*keep, "e.term", "e.first")
 
 
 def term_stats(bags: DataFrame, bag_col: str = "bow") -> DataFrame:
     """Per term: corpus_freq (occurrences) and doc_freq (bags holding it)."""
-    return (
-        bags.select(F.explode(first_occurrences(F.col(bag_col))).alias("e"))
-        .groupBy(F.col("e.term").alias("term"))
-        .agg(F.count(F.lit(1)).alias("corpus_freq"), F.count_if("e.first").alias("doc_freq"))
+    return term_occurrences(bags, bag_col).groupBy("term").agg(
+        F.count(F.lit(1)).alias("corpus_freq"), F.count_if("first").alias("doc_freq")
     )
 
 

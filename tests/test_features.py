@@ -75,3 +75,17 @@ def test_vocabulary_diff(spark):
     new = spark.createDataFrame([(0, "a"), (1, "c"), (2, "d")], "term_id int, term string")
     got = {r["term"]: (r["old_id"], r["new_id"], r["change"]) for r in vocabulary_diff(old, new).collect()}
     assert got == {"b": (1, None, "removed"), "c": (2, 1, "moved"), "d": (None, 2, "added")}
+
+
+def test_texts_are_indexed_in_one_call_without_a_key(spark):
+    docs = spark.createDataFrame([("A brave dragon",), ("A brave dragon",), ("The dragon",), (None,)], "body string")
+    stops = spark.createDataFrame([("a",), ("the",)], "word string")
+    index = features.index_texts(docs, "body", stops)
+    assert [(r["term"], r["doc_freq"]) for r in index.vocabulary.orderBy("term_id").collect()] == [("dragon", 3), ("brave", 2)]
+    assert index.n_docs == index.rows.select("row_id").distinct().count() == 4
+    index.release()
+
+
+def test_each_bag_is_sorted_once(bags, capsys):
+    vocabulary_fit(bags).explain("simple")
+    assert capsys.readouterr().out.count("array_sort(") == 1

@@ -118,3 +118,11 @@ def test_topics_without_weights_are_bad(spark):
     vocabulary = spark.createDataFrame([(0, "a"), (1, "b")], "term_id int, term string")
     row = saved_models.consistency_check(models, vocabulary).first()
     assert row["bad_weights"] == 1 and not row["ok"]
+
+
+def test_report_from_the_files_of_a_training_run(spark, model_root, vocab):
+    from quire.plans.saved import model_folder_report
+
+    artifacts.save_vocabulary(vocab, f"{model_root}/vocabulary")
+    report = {r["topic"]: r["words"] for r in model_folder_report(spark, model_root).collect()}
+    assert report == {0: "dragon, sword, stori", 1: "murder, stori, dragon"}
