@@ -109,7 +109,11 @@ def train_topic_models(index: features.Index, model_root: str, ks=topics.DEFAULT
 
 
 def topic_model_training(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
-    return train_topic_models(subset_index(spark, data_dir), model_root or new_folder(spark, "topic-models"))
+    """Train and save the 5, 10 and 20 topic models of the subset; return what the saved files hold."""
+    index = subset_index(spark, data_dir)
+    saved = train_topic_models(index, model_root or new_folder(spark, "topic-models"))
+    index.release()
+    return saved
 
 
 def topic_notebook_k5(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,3 +126,15 @@ def test_report_from_the_files_of_a_training_run(spark, model_root, vocab):
     artifacts.save_vocabulary(vocab, f"{model_root}/vocabulary")
     report = {r["topic"]: r["words"] for r in model_folder_report(spark, model_root).collect()}
     assert report == {0: "dragon, sword, stori", 1: "murder, stori, dragon"}
+
+
+def test_training_run_is_reported_from_its_files(spark, small, scratch_dir):
+    from quire.plans.modelling import topic_model_training
+    from quire.plans.saved import model_folder_report
+
+    terms = {}
+    for r in topic_model_training(spark, small, scratch_dir).orderBy("k", "topic", "rank").collect():
+        terms.setdefault((f"lda_{r['k']}_model_description", r["topic"]), []).append(r["term"])
+    assert sorted(terms) == sorted((f"lda_{k}_model_description", t) for k in (5, 10, 20) for t in range(k))
+    report = {(r["model"], r["topic"]): r["words"].split(", ") for r in model_folder_report(spark, scratch_dir).collect()}
+    assert report == terms
