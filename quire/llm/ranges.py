@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +20,16 @@ def range_starts(df: DataFrame, key: str, parts: int | None = None) -> list[int]
     return sorted(set(cuts))
 
 
-def range_of(key: Column, starts: list[int]) -> Column:
-    """Number of the range that ``key`` falls into, from 0; null keys come first."""
-    bounds = np.array(starts, dtype=np.int64)
+def range_numbers(keys: pa.Array, starts: list[int]) -> np.ndarray:
+    """Number of the range that each key falls into, from 0; null keys come first."""
+    return np.searchsorted(np.array(starts, np.int64), keys.fill_null(-(2**63)).to_numpy(), side="right").astype(np.int64)
+
 
+def range_of(key: Column, starts: list[int]) -> Column:
+    """:func:`range_numbers` as a column."""
     @F.pandas_udf("int")
     def find(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, keys.to_numpy(np.int64), side="right").astype(np.int32))
+        return pd.Series(range_numbers(pa.array(keys, pa.int64()), starts).astype(np.int32))
 
     return find(F.coalesce(key, F.lit(-(2**63))))
 

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.llm.ranges import range_of, range_starts
+from quire.llm.ranges import range_numbers, range_starts
 from quire.llm.shingles import text_slices
 from quire.llm.tokens import default_tokenizer, encoder
 from quire.session import new_folder, ship_package
@@ -70,14 +70,16 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         [(digest, bytearray(dictionary), width)], "sha256 string, dictionary binary, id_bytes int"
     ).coalesce(1).write.parquet(f"{path}/dictionary")
 
+    starts = range_starts(docs, "doc_id")
+
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, press = encoder(tokenizer_file), _compressor(dictionary)
         for batch in batches:
             for part in text_slices(batch["text"], TEXT_BYTES):
                 ids = coder.encode(batch["text"][part], end_id)
-                at = part.start, len(ids)
+                doc_ids = batch["doc_id"].slice(part.start, len(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["part"].slice(*at), batch["doc_id"].slice(*at), pa.array([len(x) for x in ids], pa.int64()),
+                    [pa.array(range_numbers(doc_ids, starts)), doc_ids, pa.array([len(x) for x in ids], pa.int64()),
                      pa.array([press.compress(x.tobytes()) for x in ids], pa.binary())],
                     ["part", "doc_id", "n_tokens", "frame"],
                 )
@@ -107,8 +109,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         if rows:
             yield block()
 
-    part = range_of(F.col("doc_id"), range_starts(docs, "doc_id")).cast("long")
-    rows = docs.select(part.alias("part"), F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     frames = rows.mapInArrow(compress, "part long, doc_id long, n_tokens long, frame binary")
     frames.repartition("part").sortWithinPartitions("part", "doc_id").mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
 

@@ -61,7 +61,7 @@ class WordEncoder:
         words = [raw[a:b].tobytes().split(None, 1)[0] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
         ids, sizes = self._encoded([w.decode("utf-8", "replace") for w in words])
         known = np.append(self._known, hashes)
-        order = np.argsort(known)
+        order = np.argsort(known, kind="stable")  # merges the two sorted parts
         self._starts = np.append(self._starts, len(self._ids) + np.cumsum(sizes) - sizes)[order]
         self._sizes, self._known = np.append(self._sizes, sizes)[order], known[order]
         self._ids = np.append(self._ids, ids)
@@ -70,6 +70,8 @@ class WordEncoder:
         """Ids of each text and ``end_id``. A null text is empty."""
         raw, starts, counts = word_places(texts)
         codes, distinct = pd.factorize(hashes_at(raw, starts))
+        order = np.argsort(distinct)  # sorted keys are found much faster
+        codes, distinct = np.argsort(order)[codes], distinct[order]
         first = np.zeros(len(distinct), np.int64)
         first[codes[::-1]] = np.arange(len(starts))[::-1]
         if len(self._known) > self._max_words:
