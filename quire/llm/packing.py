@@ -25,7 +25,7 @@ from quire.session import ship_package
 from quire.sources.tables import read_table
 
 GROUP_BYTES = 4_000_000
-TEXT_BYTES = 1_000_000  # encoded at once
+TEXT_BYTES = 2_000_000  # encoded at once
 
 
 def pack(lengths: np.ndarray, size: int, quadratic: float) -> list[tuple[int, int, int, int, int]]:

@@ -25,7 +25,7 @@ from quire.session import new_folder, ship_package
 from quire.sources.tables import read_table
 
 BLOCK_BYTES = 1 << 20
-TEXT_BYTES = 1_000_000  # encoded at once
+TEXT_BYTES = 2_000_000  # encoded at once
 BLOCK_SCHEMA = (
     "part long, first_id long, last_id long, tokens_before long, tokens long, doc_ids array<long>, "
     "n_tokens array<long>, ends array<long>, frames binary, dictionary_sha256 string"

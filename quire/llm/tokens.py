@@ -23,7 +23,7 @@ class WordEncoder:
     at most about ``max_words`` of them.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
