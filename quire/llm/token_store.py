@@ -33,13 +33,13 @@ BLOCK_SCHEMA = (
 
 
 def trained_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int, samples: int = 1000, size: int = 64 << 10) -> bytes:
-    """A zstandard dictionary trained on the ids of ``samples`` documents, chosen by a hash of their id.
+    """A zstandard dictionary trained on the ids of about ``samples`` documents, drawn at random.
 
     Of a sampled text the first 4,000 characters are used. The dictionary only affects the
     size of the files. It is empty where the samples are too few or too short to train one.
     """
-    chosen = docs.select(F.substring("text", 1, 4000).cast("binary").alias("text"), F.xxhash64("doc_id").alias("h"))
-    texts = [bytes(r["text"] or b"") for r in chosen.orderBy("h", "text").limit(samples).collect()]
+    chosen = docs.sample(min(1.0, samples / max(1, docs.count())), seed=7).limit(2 * samples)
+    texts = [bytes(r[0] or b"") for r in chosen.select(F.substring("text", 1, 4000).cast("binary")).collect()]
     try:
         ids = [x.tobytes() for x in encoder(tokenizer_file).encode(pa.array(texts, pa.binary()), end_id)]
         return zstandard.train_dictionary(size, ids).as_bytes()

@@ -20,7 +20,7 @@ class WordEncoder:
     The tokenizer must split at white space and drop it; the ids of a text are then the
     ids of its words in order. Corpora repeat most of their words, which makes this
     several times faster than encoding whole texts. Words are remembered by a 64-bit hash,
-    at most about ``max_words`` of them.
+    at most about ``max_words`` of them with 16 ids each on average.
     """
 
     def __init__(self, tokenizer_file: str, max_words: int = 2_000_000):
@@ -36,7 +36,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self._known, self._ids = np.zeros(0, np.uint64), np.zeros(0, self.dtype)
-        self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._starts, self._sizes = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words and how many each has. Words are joined by a separator that none of them holds."""
@@ -62,8 +62,9 @@ class WordEncoder:
         ids, sizes = self._encoded([w.decode("utf-8", "replace") for w in words])
         known = np.append(self._known, hashes)
         order = np.argsort(known, kind="stable")  # merges the two sorted parts
-        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(sizes) - sizes)[order]
-        self._sizes, self._known = np.append(self._sizes, sizes)[order], known[order]
+        starts = len(self._ids) + np.cumsum(sizes) - sizes
+        self._starts = np.append(self._starts, starts.astype(np.int32))[order]
+        self._sizes, self._known = np.append(self._sizes, sizes.astype(np.int32))[order], known[order]
         self._ids = np.append(self._ids, ids)
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
@@ -74,7 +75,7 @@ class WordEncoder:
         codes, distinct = np.argsort(order)[codes], distinct[order]
         first = np.zeros(len(distinct), np.int64)
         first[codes[::-1]] = np.arange(len(starts))[::-1]
-        if len(self._known) > self._max_words:
+        if len(self._known) > self._max_words or len(self._ids) > 16 * self._max_words:
             self._forget()
         new = np.append(self._known, ~distinct[-1:])[np.searchsorted(self._known, distinct)] != distinct
         if new.any():
