@@ -18,9 +18,9 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.operators.analysis import stem_bags
+from quire.operators.analysis import analysed_bags, stem_bags
 from quire.operators.vocabulary import vocabulary_fit
-from quire.session import collect_bounded
+from quire.session import checkpointed, collect_bounded
 
 
 @dataclass
@@ -45,6 +45,12 @@ def idf_values(doc_freqs: list[int], n_docs: int) -> list[float]:
     return [math.log((n_docs + 1.0) / (df + 1.0)) for df in doc_freqs]
 
 
+def vectors(bags: DataFrame, terms: list[str], idf: list[float], bag_col: str = "bow") -> DataFrame:
+    """Append term counts (``vector_tf``) and weights (``features``) over a vocabulary that is not empty."""
+    counted = CountVectorizerModel.from_vocabulary(terms, inputCol=bag_col, outputCol="vector_tf").transform(bags)
+    return ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="vector_tf", outputCol="features").transform(counted)
+
+
 def index_corpus(bags: DataFrame, id_col: str, vocab_size: int = 5000, min_df: float = 2.0,
                  bag_col: str = "bow", persist: bool = True) -> Index:
     """Fit the vocabulary on ``bags`` and append term-count and TF-IDF vectors.
@@ -59,8 +65,7 @@ def index_corpus(bags: DataFrame, id_col: str, vocab_size: int = 5000, min_df: f
     terms = [r["term"] for r in chosen]
     idf = idf_values([r["doc_freq"] for r in chosen], n_docs)
     if terms:
-        counted = CountVectorizerModel.from_vocabulary(terms, inputCol=bag_col, outputCol="vector_tf").transform(bags)
-        rows = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="vector_tf", outputCol="features").transform(counted)
+        rows = vectors(bags, terms, idf, bag_col)
     else:
         rows = bags.withColumn("vector_tf", F.lit(None)).withColumn("features", F.lit(None))
     if persist:
@@ -78,6 +83,18 @@ def index_texts(docs: DataFrame, text_col: str, stop_set: DataFrame, vocab_size:
     return index_corpus(stem_bags(numbered, "row_id", text_col, stop_set, keep=(text_col,)), "row_id", vocab_size, min_df)
 
 
+def index_tagged_texts(docs: DataFrame, text_col: str, stop_set: DataFrame, lexicon: DataFrame | None,
+                       vocab_size: int = 5000, min_df: float = 2.0) -> Index:
+    """Like :func:`index_texts` with only the texts' nouns and adjectives; all columns of ``docs`` stay.
+
+    The numbered rows are checkpointed: a text is analysed without its row's other columns,
+    and the bags meet their rows again by number.
+    """
+    numbered = checkpointed(docs.select(F.monotonically_increasing_id().alias("row_id"), "*"))
+    bags = analysed_bags(numbered, "row_id", text_col, stop_set, lexicon)
+    return index_corpus(numbered.join(bags, "row_id"), "row_id", vocab_size, min_df)
+
+
 def _vector_arrays(vector_col: str, prefix: str) -> list:
     u = F.unwrap_udt(F.col(vector_col))
     empty_i, empty_v = F.array().cast("array<int>"), F.array().cast("array<double>")

@@ -89,6 +89,23 @@ def sweep(data: DataFrame, ks=DEFAULT_KS, n: int = 20, max_iter: int = 10, seed:
     return out.select("k", "topic", "termIndices", "termWeights")
 
 
+def with_words(swept: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The topics of a sweep as ``(k, topic, terms, weights)``, heaviest first.
+
+    The vocabulary is bounded by its size parameter and is broadcast for the lookup.
+    """
+    long = swept.select("k", "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "e"))
+    vocab = vocabulary.select(F.col("term_id").alias("tid"), "term")
+    words = long.join(F.broadcast(vocab), F.col("e.termIndices") == F.col("tid"))
+    grouped = words.groupBy("k", "topic").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "term", F.col("e.termWeights").alias("w")))).alias("t")
+    )
+    return grouped.select(
+        "k", "topic", F.transform("t", lambda x: x["term"]).alias("terms"),
+        F.transform("t", lambda x: x["w"]).alias("weights"),
+    )
+
+
 def topic_mixtures(model: LDAModel, rows: DataFrame, id_col: str, features_col: str = "features",
                    *keep: str) -> DataFrame:
     """(id, mix) where mix is the inferred topic distribution of each document.
@@ -131,6 +148,39 @@ def topic_trends(dominant: DataFrame, date_col: str) -> DataFrame:
     return counts.select("month", "topic", "n_reviews", (F.col("n_reviews") / per_month).alias("share"))
 
 
+def topic_coherence(top_terms: DataFrame, bags: DataFrame, id_col: str) -> DataFrame:
+    """UMass coherence of topics ``(k, topic, terms)`` over the bags, and the best topic count.
+
+    For terms a before b of a topic, the logarithm of (bags with both + 1) / (bags with a)
+    is summed up. ``model_coherence`` is the mean over the topics of a model; ``recommended``
+    marks the model with the largest, the smaller one of equals. The topics are a small
+    table: they are broadcast, and each bag is reduced to the places of its top terms.
+    """
+    places = top_terms.select("k", "topic", F.posexplode("terms").alias("i", "term"))
+    held = bags.select(id_col, F.explode(F.array_distinct("bow")).alias("term")).join(F.broadcast(places), "term")
+    found = held.groupBy(id_col, "k", "topic").agg(F.sort_array(F.collect_list("i")).alias("p"))
+    pairs = F.flatten(F.transform("p", lambda i: F.transform(
+        F.filter("p", lambda j: j >= i), lambda j: F.struct(i.alias("i"), j.alias("j")))))
+    counts = found.select("k", "topic", F.explode(pairs).alias("e")).groupBy("k", "topic", "e.i", "e.j").count()
+    by_pair = counts.groupBy("k", "topic").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.struct("i", "j"), "count"))).alias("n")
+    )
+    size = F.size("terms")
+    every = F.flatten(F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.transform(
+        F.filter(F.sequence(F.lit(0), size - 1), lambda j: j > i), lambda j: F.struct(i.alias("i"), j.alias("j")))))
+
+    def score(total, pair):
+        both = F.coalesce(F.col("n")[pair], F.lit(0))
+        return total + F.log((both + 1) / F.col("n")[F.struct(pair["i"].alias("i"), pair["i"].alias("j"))])
+
+    scored = top_terms.join(by_pair, ["k", "topic"]).select(
+        "k", "topic", "terms", F.aggregate(every, F.lit(0.0), score).alias("coherence")
+    )
+    rated = scored.withColumn("model_coherence", F.avg("coherence").over(Window.partitionBy("k")))
+    best = F.first("k").over(Window.partitionBy().orderBy(F.desc("model_coherence"), "k"))
+    return rated.withColumn("recommended", F.col("k") == best)
+
+
 def mean_mixture(mixtures: DataFrame, group_col: str, k: int) -> DataFrame:
     """Per group: number of documents and the mean topic mixture (partial aggregation per entry)."""
     sums = [F.sum(F.col("mix")[i]).alias(f"s{i}") for i in range(k)]

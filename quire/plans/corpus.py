@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import analysis, corpus, inspect, sampling
 from quire.session import new_folder, ship_package, spread
+from quire.sources.deliveries import REVIEW_FIELDS
 from quire.sources.json_lines import read_json_lines, write_json_lines
 from quire.sources.tables import read_table
 
@@ -29,6 +30,12 @@ def current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return corpus.current_reviews(reviews(spark, data_dir), columns or None)
 
 
+def received_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Reviews from JSON Lines as they are received, plain or gzipped, under the columns of the reviews table."""
+    schema = ", ".join(f"{name} {kind}" for name, _, kind in REVIEW_FIELDS)
+    return read_json_lines(spark, path, schema).select(*[F.col(name).alias(column) for name, column, _ in REVIEW_FIELDS])
+
+
 def stop_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.stop_word_set(read_table(spark, data_dir, "stop_words", "word", "list_name"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import features, inspect, profiles, sketches
 from quire.operators.vocabulary import vocabulary_fit as fit_vocabulary
-from quire.plans.corpus import current, stem_bags_of, stop_set
+from quire.plans.corpus import current, lexicon, reviews, stem_bags_of, stop_set
 from quire.session import new_folder
 from quire.sources import artifacts
 from quire.sources.tables import read_table
@@ -53,6 +53,13 @@ def index_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.indexed_arrays(review_index(spark, data_dir, "overall"), "overall")
 
 
+def index_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the texts of all stored reviews without using a key; repeated rows stay separate."""
+    texts = reviews(spark, data_dir, "review_text", "overall")
+    index = features.index_tagged_texts(texts, "review_text", stop_set(spark, data_dir), lexicon(spark, data_dir), VOCAB_SIZE, MIN_DF)
+    return features.indexed_arrays(index, "review_text", "overall").drop("row_id")
+
+
 def indexed_sample_rows(spark: SparkSession, data_dir: str, n: int = 5, order_by: str | None = None) -> DataFrame:
     """``n`` indexed reviews; with ``order_by`` the first by that column."""
     return inspect.take_rows(index_reviews(spark, data_dir), n, order_by)

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import analysis, features, sampling, topics
+from quire.operators import analysis, features, ratings, sampling, topics
 from quire.operators.corpus import utc_date
 from quire.operators.saved_models import decode_terms, model_topics
 from quire.operators.vocabulary import vocabulary_fit
 from quire.plans.corpus import SUBSET_FRACTION, SUBSET_SEED, current, english_documents, lexicon, stop_set
-from quire.plans.indexing import MIN_DF, VOCAB_SIZE, review_index
+from quire.plans.indexing import MIN_DF, VOCAB_SIZE, review_bags_with, review_index
+from quire.plans.saved import model_folder_report
 from quire.session import new_folder
 from quire.sources import artifacts
 from quire.sources.json_lines import any_path_matches
@@ -116,6 +117,28 @@ def topic_model_training(spark: SparkSession, data_dir: str, model_root: str | N
     return saved
 
 
+def trained_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the models of the subset, then report their words from the saved files alone."""
+    root = new_folder(spark, "topic-models")
+    topic_model_training(spark, data_dir, root)
+    return model_folder_report(spark, root)
+
+
+def lda_topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the top terms of each topic of the sweep occur together, and the best topic count."""
+    index = review_index(spark, data_dir)
+    swept = topics.sweep(fit_data(index), topics.DEFAULT_KS, TOP_TERMS, MAX_ITER, SEED)
+    top = topics.with_words(swept, index.vocabulary).select("k", "topic", "terms")
+    return topics.topic_coherence(top, index.rows, "review_id")
+
+
+def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the stars of a fifth of the current reviews, chosen by key, from the texts of the others."""
+    rated = review_bags_with(spark, data_dir, "overall").where(F.col("overall").between(1, 5))
+    held_out = sampling.key_hash_below(F.col("review_id"), 0.2, SEED)
+    return ratings.predicted_ratings(rated.where(~held_out), rated.where(held_out), "review_id", "overall", VOCAB_SIZE, MIN_DF)
+
+
 def topic_notebook_k5(spark: SparkSession, data_dir: str) -> DataFrame:
     """One five-topic model of the subset, each topic's 20 heaviest words; nothing is saved."""
     index = subset_index(spark, data_dir)
@@ -147,17 +170,7 @@ def lda_sweep_english_documents(spark: SparkSession, data_dir: str) -> DataFrame
     """The 5, 10 and 20 topic sweep over the English documents' stem bags, with words."""
     index = features.index_corpus(document_bags(spark, data_dir), "doc_id", VOCAB_SIZE, MIN_DF)
     swept = topics.sweep(fit_data(index), topics.DEFAULT_KS, TOP_TERMS, MAX_ITER, SEED)
-    long = swept.select("k", "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "e"))
-    vocab = index.vocabulary.select(F.col("term_id").alias("tid"), "term")
-    # The vocabulary holds at most VOCAB_SIZE rows, so it is broadcast for the lookup.
-    words = long.join(F.broadcast(vocab), F.col("e.termIndices") == F.col("tid"))
-    grouped = words.groupBy("k", "topic").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "term", F.col("e.termWeights").alias("w")))).alias("t")
-    )
-    return grouped.select(
-        "k", "topic", F.transform("t", lambda x: x["term"]).alias("terms"),
-        F.transform("t", lambda x: x["w"]).alias("weights"),
-    )
+    return topics.with_words(swept, index.vocabulary)
 
 
 def review_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:

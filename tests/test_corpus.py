@@ -1,6 +1,7 @@
 """Current versions, counts, reports, sampling and JSON round trips on odd rows."""
 
 import datetime as dt
+import gzip
 import os
 
 import duckdb
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.operators import corpus, inspect, merge, sampling
+from quire.plans.corpus import received_corpus
 from quire.sources.json_lines import read_json_lines, write_json_lines
 
 T0 = dt.datetime(2016, 1, 1)
@@ -132,3 +134,14 @@ def test_gzipped_json_scan_spreads_over_the_cores(spark, scratch_dir):
     spread_rows = read_json_lines(spark, path, "review_id long, review_text string, overall double", spread_by="review_id")
     assert spread_rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert sorted(map(tuple, spread_rows.collect())) == rows
+
+
+def test_received_corpus_is_read_from_gzipped_lines(spark, scratch_dir):
+    # Made-up reviews: absent fields, a line break and an empty text.
+    lines = ['{"reviewId": 1, "reviewText": "one\\ntwo", "overall": 4.0, "helpful": [1, 2]}', '{"reviewId": 2, "reviewText": ""}', "{}"]
+    with gzip.open(f"{scratch_dir}/reviews.json.gz", "wt") as f:
+        f.write("\n".join(lines))
+    found = received_corpus(spark, scratch_dir)
+    assert found.columns[0] == "review_id" and len(found.columns) == 10
+    values = {(r["review_id"], r["review_text"], r["overall"], tuple(r["helpful"] or ())) for r in found.collect()}
+    assert values == {(1, "one\ntwo", 4.0, (1, 2)), (2, "", None, ()), (None, None, None, ())}

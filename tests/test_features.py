@@ -86,6 +86,18 @@ def test_texts_are_indexed_in_one_call_without_a_key(spark):
     index.release()
 
 
+def test_tagged_texts_keep_their_rows(spark):
+    rows = [("A brave dragon sleeps.", 5.0), ("A brave dragon sleeps.", 5.0), ("The dragon", None), (None, 1.0), (" ", 2.0)]
+    stops = spark.createDataFrame([("a",), ("the",)], "word string")
+    index = features.index_tagged_texts(spark.createDataFrame(rows, "body string, stars double"), "body", stops, None)
+    found = features.indexed_arrays(index, "body", "stars").collect()
+    assert sorted(((r["body"], r["stars"]) for r in found), key=str) == sorted(rows, key=str)
+    assert all(r["bow"] == r["term_ids"] == r["tf"] == [] for r in found if not (r["body"] or "").strip())
+    assert len({str((r["bow"], r["term_ids"], r["tfidf"])) for r in found if r["stars"] == 5.0}) == 1
+    assert {r["term"]: r["doc_freq"] for r in index.vocabulary.collect()}["dragon"] == 3
+    index.release()
+
+
 def test_each_bag_is_sorted_once(bags, capsys):
     vocabulary_fit(bags).explain("simple")
     assert capsys.readouterr().out.count("array_sort(") == 1

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.operators import saved_models
+from quire.plans.saved import model_folder_report
 from quire.sources import artifacts
 
 VOCAB = [(0, "dragon"), (1, "stori"), (2, "murder"), (3, "sword")]
@@ -138,3 +139,7 @@ def test_training_run_is_reported_from_its_files(spark, small, scratch_dir):
     assert sorted(terms) == sorted((f"lda_{k}_model_description", t) for k in (5, 10, 20) for t in range(k))
     report = {(r["model"], r["topic"]): r["words"].split(", ") for r in model_folder_report(spark, scratch_dir).collect()}
     assert report == terms
+
+
+def test_a_root_without_models_gives_an_empty_report(spark, scratch_dir):
+    assert model_folder_report(spark, scratch_dir).collect() == []
