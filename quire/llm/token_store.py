@@ -26,6 +26,7 @@ from quire.sources.tables import read_table
 
 BLOCK_BYTES = 1 << 20
 TEXT_BYTES = 2_000_000  # encoded at once
+KNOWN_WORDS = 2_000_000  # remembered by a task's encoder
 BLOCK_SCHEMA = (
     "part long, first_id long, last_id long, tokens_before long, tokens long, doc_ids array<long>, "
     "n_tokens array<long>, ends array<long>, frames binary, dictionary_sha256 string"
@@ -73,7 +74,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     starts = range_starts(docs, "doc_id")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, press = encoder(tokenizer_file), _compressor(dictionary)
+        coder, press = encoder(tokenizer_file, KNOWN_WORDS), _compressor(dictionary)
         for batch in batches:
             for part in text_slices(batch["text"], TEXT_BYTES):
                 ids = coder.encode(batch["text"][part], end_id)

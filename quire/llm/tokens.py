@@ -23,7 +23,7 @@ class WordEncoder:
     at most about ``max_words`` of them with 16 ids each on average.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 2_000_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -43,7 +43,8 @@ class WordEncoder:
         alone = [SEPARATOR in w for w in words]
         plain = [w for w, a in zip(words, alone, strict=True) if not a]
         joined = [f" {SEPARATOR} ".join([*plain[i : i + JOINED], ""]) for i in range(0, len(plain), JOINED)]
-        found = [np.array(e.ids, self.dtype) for e in self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        # One call at a time: an encoding takes far more memory than its ids.
+        found = [np.array(e.ids, self.dtype) for j in joined for e in self._tokenizer.encode_batch_fast([j], add_special_tokens=False)]
         flat = np.concatenate(found) if found else np.zeros(0, self.dtype)
         cuts = np.flatnonzero(flat == self._separator)
         sizes, ids = np.diff(np.append(-1, cuts)) - 1, flat[flat != self._separator]
@@ -88,14 +89,15 @@ class WordEncoder:
         return [np.append(p, self.dtype(end_id)) for p in np.split(flat, text_ends[:-1])] if len(texts) else []
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
+_ENCODERS: dict[tuple[str, int], WordEncoder] = {}
 
 
-def encoder(tokenizer_file: str) -> WordEncoder:
-    """This process's encoder for a tokenizer file."""
-    if tokenizer_file not in _ENCODERS:
-        _ENCODERS[tokenizer_file] = WordEncoder(tokenizer_file)
-    return _ENCODERS[tokenizer_file]
+def encoder(tokenizer_file: str, max_words: int = 1_000_000) -> WordEncoder:
+    """This process's encoder for a tokenizer file. It stays in memory between tasks."""
+    key = tokenizer_file, max_words
+    if key not in _ENCODERS:
+        _ENCODERS[key] = WordEncoder(*key)
+    return _ENCODERS[key]
 
 
 def default_tokenizer() -> str:
