@@ -10,6 +10,13 @@ their Jaccard similarity; over several hash functions hardly any pair is missed.
 Each window is paired with the first document that holds its shingle, never with all others,
 so a passage shared by very many documents costs one row for each. The two runs are then
 compared by all their shingles, and only what is really alike is returned.
+
+That first document may hold the shingle in another context. Passages that repeat word for
+word are therefore also looked up as a whole. Whatever two texts share word for word over the
+minimal length, they share its least seed, a run of half that length. Around seeds that occur
+more than once and are not yet part of a find, all runs of the minimal length are hashed, and
+equal ones lead to the first document of all. Passages that are only nearly alike have no such
+second way: they are missed where an earlier document hides them under all hash functions.
 """
 
 from __future__ import annotations
@@ -196,8 +203,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) -
 
     Returns ``(doc_id, first_doc_id, start_word, end_word, similarity)``: words from
     ``start_word`` up to, not including, ``end_word`` of ``doc_id`` are at least ``percent``
-    per cent like a passage of ``first_doc_id``, which has a smaller id; it is the first one
-    of all or the first one of a batch. Overlapping finds in one document are one row. Documents with fewer
+    per cent like a passage of ``first_doc_id``, which has a smaller id. Every passage that an
+    earlier document holds word for word is found. Overlapping finds in one document are one row. Documents with fewer
     words, null texts and rows with a null ``doc_id`` hold no passages.
     """
     ship_package(docs.sparkSession)
@@ -228,12 +235,93 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) -
         _compare(least, percent),
         "doc_id long, first_doc_id long, start_word long, end_word long, similarity double",
     )
+    found = checkpointed(found)
+    found = found.unionByName(_equal_passages(texts, found, least))
     return _merged(found, ["doc_id"], "start_word", "end_word", F.min("first_doc_id").alias("first_doc_id"),
                    F.max("similarity").alias("similarity")).select(
         "doc_id", "first_doc_id", "start_word", "end_word", "similarity"
     )
 
 
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One hash for every run of ``length`` neighbouring hashes."""
+    span = 1
+    while 2 * span <= length:
+        hashes, span = mixed(mixed(hashes[:-span]) + hashes[span:]), 2 * span
+    rest = length - span
+    return mixed(mixed(hashes[:-rest]) + hashes[rest:]) if rest else hashes
+
+
+def _seeds(least: int):
+    """The least seed of every run of ``least`` shingles, and the stretch that such runs cover."""
+    size = (least + 1) // 2
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"], CHUNK):
+                flat, sizes = shingle_hashes(batch["text"][part], WIDTH)
+                ids, ends = batch["doc_id"][part].to_numpy(), np.cumsum(sizes)
+                long = sizes >= least
+                if not long.any():
+                    continue
+                hashes = run_hashes(flat, size)
+                at, starts, stops = compact_windows(hashes, (ends - sizes)[long], ends[long] - size + 1, least - size + 1)
+                text = np.searchsorted(ends, at, side="right")
+                base = (ends - sizes)[text]
+                starts, stops = np.maximum(starts, at + size - least), np.minimum(stops + size - 1, at + least)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (hashes[at].view(np.int64), ids[text], starts - base, stops - base)],
+                    ["key", "doc_id", "start", "stop"],
+                )
+
+    return run
+
+
+def _whole_runs(least: int):
+    """Hash and place of each run of ``least`` shingles inside the asked stretches of each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                flat, sizes = shingle_hashes(batch["text"][part], WIDTH)
+                hashes, bases = run_hashes(flat, least), np.cumsum(sizes) - sizes
+                found = []
+                for runs, base, size in zip(batch["runs"][part].to_pylist(), bases, sizes, strict=True):
+                    places = np.unique(np.concatenate([np.arange(r["start"], r["stop"] - least + 1) for r in runs]))
+                    found.append((places := places[places <= size - least], base + places))
+                places, at = (np.concatenate(x) for x in zip(*found, strict=True))
+                ids = np.repeat(batch["doc_id"][part].to_numpy(), [len(x) for x, _ in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (hashes[at].view(np.int64), ids, places)], ["run", "doc_id", "place"]
+                )
+
+    return run
+
+
+def _equal_passages(texts: DataFrame, found: DataFrame, least: int) -> DataFrame:
+    """Runs of ``least`` shingles that an earlier document holds word for word, beyond ``found``."""
+    seeds = texts.mapInArrow(_seeds(least), "key long, doc_id long, start long, stop long")
+    firsts = seeds.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    firsts = checkpointed(firsts.where("first_id < last_id").select("key", "first_id"))
+    seeds = checkpointed(seeds.join(broadcast_if_small(firsts, 1_000_000), "key"))
+
+    known = found.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("known"))
+    inside = F.exists("known", lambda k: (k.start_word <= F.col("start")) & (k.end_word >= F.col("stop") + WIDTH - 1))
+    later = seeds.where("doc_id > first_id").join(broadcast_if_small(known, 200_000), "doc_id", "left")
+    still_open = checkpointed(later.where(~F.coalesce(inside, F.lit(False))).select("key").distinct())
+    asked = seeds.join(broadcast_if_small(still_open, 1_000_000), "key", "left_semi")
+    asked = checkpointed(asked.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs")))
+
+    runs = checkpointed(texts.join(broadcast_if_small(asked, 200_000), "doc_id").mapInArrow(
+        _whole_runs(least), "run long, doc_id long, place long"
+    ))
+    first = runs.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_id"))
+    first = checkpointed(first.where("first_doc_id < last_id").select("run", "first_doc_id"))
+    return runs.join(broadcast_if_small(first, 1_000_000), "run").where("doc_id > first_doc_id").select(
+        "doc_id", "first_doc_id", F.col("place").alias("start_word"),
+        (F.col("place") + least + WIDTH - 1).alias("end_word"), F.lit(1.0).alias("similarity"),
+    )
+
+
 def _merged(df: DataFrame, keys: list[str], start: str = "start", stop: str = "stop", *more) -> DataFrame:
     """Join overlapping intervals of the same keys."""
     order = Window.partitionBy(*keys).orderBy(start, stop)

@@ -85,6 +85,18 @@ def test_shared_passage_is_found_and_cut(docs, texts):
     assert 130 <= len(cut[51].text.split()) <= 142 and cut[51].n_chars == len(cut[51].text)
 
 
+def test_passage_is_found_though_its_parts_occur_apart_before(spark):
+    rng = random.Random(8)
+    prose = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    parts = [prose(10) for _ in range(5)]
+    texts = [f"{prose(60)} {a} {b} {prose(60)}" for a, b in zip(parts, parts[1:], strict=False)]
+    texts += [f"{prose(n)} {' '.join(parts)} {prose(60)}" for n in (30, 70, 0)]
+    for tasks in (1, 3):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(tasks)
+        found = {tuple(r)[:4] for r in passages.repeated_passages(docs).collect()}
+        assert found == {(5, 4, 70, 120), (6, 4, 0, 50)}
+
+
 def test_compact_windows_equal_recursion():
     hashes = np.random.default_rng(1).permutation(300).astype(np.uint64) << np.uint64(40)
     want = set()
