@@ -1,8 +1,8 @@
 """Licences of files: from statements in their text, else from the nearest licence file above.
 
-Each line of a text is compared with known licence statements by the cosine of their
-sparse TF-IDF vectors; long lines are compared in overlapping stretches. Document frequencies
-count all files. A file without a statement of its own inherits from the licence file in its
+Stretches of each line are compared with known licence statements by the cosine of their
+sparse TF-IDF vectors. A stretch has as many words as the statement, so that words around it do
+not matter. Document frequencies count all files. SPDX tags are read as they are. A file without a statement of its own inherits from the licence file in its
 directory or the nearest directory above it.
 """
 
@@ -38,8 +38,14 @@ STATEMENTS = [
     ("CC0", "To the extent possible under law, the author has waived all copyright, CC0 1.0 Universal"),
 ]
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|notice)([-.].*)?$"
-STRETCH = 40
 _TERM = re.compile(r"[a-z]+")
+_TAG = re.compile(r"spdx-license-identifier:([^\n]*)")
+TAGS = [
+    ("MIT", r"mit"), ("Apache", r"apache-[\d.]+"), ("GPL", r"gpl-[\d.]+(\+|-only|-or-later)?"),
+    ("LGPL", r"lgpl-[\d.]+(\+|-only|-or-later)?"), ("MPL", r"mpl-[\d.]+"), ("BSD", r"bsd-\d-clause"),
+    ("CC-BY", r"cc-by-[\d.]+"), ("CC-BY-SA", r"cc-by-sa-[\d.]+"), ("CC-BY-NC", r"cc-by-nc-[\d.]+"),
+    ("CC-BY-ND", r"cc-by-nd-[\d.]+"), ("CC0", r"cc0-[\d.]+"),
+]
 
 
 def terms(text: str) -> list[str]:
@@ -47,45 +53,80 @@ def terms(text: str) -> list[str]:
     return _TERM.findall(text.lower())
 
 
+def tagged(lowered: str) -> str | None:
+    """The first known licence that an SPDX tag names."""
+    for tag in _TAG.finditer(lowered):
+        for name in re.findall(r"[a-z0-9.+-]+", tag[1]):
+            for licence, pattern in TAGS:
+                if re.fullmatch(pattern, name):
+                    return licence
+    return None
+
+
 class StatementIndex:
-    """Statements as unit vectors, with the terms that any close text must share with them."""
+    """Statements as unit vectors, with the terms that any close text must share with them.
+
+    A word without a frequency weighs as little as one in every file, which makes a cosine
+    only larger: what stays below the threshold with it does so with any frequency.
+    """
 
     def __init__(self, files: int, frequencies: dict[str, int], threshold: float):
-        self._idf = lambda t: math.log((1 + files) / (1 + frequencies.get(t, 0))) + 1
-        self._threshold, self._postings = threshold, defaultdict(list)
-        telling = set()
+        self._idf = lambda t: math.log((1 + files) / (1 + frequencies.get(t, files))) + 1
+        self._frequencies, self._threshold = frequencies, threshold
+        self._statements, self._telling = [], defaultdict(list)
         for i, (_, statement) in enumerate(STATEMENTS):
             vector = self._vector(terms(statement))
+            self._statements.append((len(terms(statement)), vector))
             spare = 0.0
             for term, weight in sorted(vector.items(), key=lambda kv: (kv[1], kv[0])):
-                self._postings[term].append((i, weight))
                 spare += weight * weight
                 if spare >= threshold * threshold:  # the lighter terms alone cannot reach the threshold
-                    telling.add(term)
-        self._telling = re.compile("|".join(sorted(telling)))
+                    self._telling[term].append(i)
+        self._any_telling = re.compile(rf"(?<![a-z])(?:{'|'.join(sorted(self._telling))})(?![a-z])")
 
     def _vector(self, words: list[str]) -> dict[str, float]:
         weights = {t: n * self._idf(t) for t, n in Counter(words).items()}
         norm = math.sqrt(sum(w * w for w in weights.values()))
         return {t: w / norm for t, w in weights.items()}
 
-    def best(self, text: str) -> tuple[str, float] | None:
-        """Licence and cosine of the closest statement in a text, if close enough."""
-        best = None
-        lowered = text.lower()
-        lines = {(lowered.rfind("\n", 0, m.start()) + 1) for m in self._telling.finditer(lowered)}
+    def _close(self, lowered: str) -> Iterator[tuple[int, float, list[str]]]:
+        """Statement, cosine and words of each stretch that is close enough."""
+        lines = {(lowered.rfind("\n", 0, m.start()) + 1) for m in self._any_telling.finditer(lowered)}
         for start in sorted(lines):
             end = lowered.find("\n", start)
             words = _TERM.findall(lowered[start : end if end >= 0 else len(lowered)])
-            for at in range(0, max(1, len(words) - STRETCH // 2), STRETCH // 2):
-                scores: dict[int, float] = defaultdict(float)
-                for term, weight in self._vector(words[at : at + STRETCH]).items():
-                    for i, other in self._postings.get(term, ()):
-                        scores[i] += weight * other
-                for i, score in scores.items():
-                    if score >= self._threshold and (best is None or score > best[1] + 1e-9):
-                        best = (STATEMENTS[i][0], score)
-        return best
+            stretches = set()
+            for place, word in enumerate(words):
+                for i in self._telling.get(word, ()):
+                    size = self._statements[i][0]
+                    last = max(0, min(place, len(words) - size))
+                    stretches.update((at, i) for at in range(min(last, max(0, place - size + 1)), last + 1))
+            for at, i in sorted(stretches):
+                size, statement = self._statements[i]
+                found = words[at : at + size]
+                score = sum(w * statement.get(t, 0.0) for t, w in self._vector(found).items())
+                if score >= self._threshold:
+                    yield i, score, found
+
+    def best(self, text: str) -> tuple[str, float] | None:
+        """Licence and cosine of the closest statement in a text, if close enough.
+
+        Of equally close ones the longest counts, as "CC BY" also stands in "CC BY-NC".
+        """
+        lowered = text.lower()
+        if licence := tagged(lowered):
+            return licence, 1.0
+        ranked = ((round(score, 9), self._statements[i][0], -i) for i, score, _ in self._close(lowered))
+        score, _, i = max(ranked, default=(0.0, 0, 0))
+        return (STATEMENTS[-i][0], score) if score else None
+
+    def uncounted(self, text: str) -> set[str]:
+        """Words whose frequency the closest statement of a text depends on."""
+        lowered = text.lower()
+        close = [] if tagged(lowered) else list(self._close(lowered))
+        if any(score > 1 - 1e-9 and self._frequencies.keys() >= set(words) for _, score, words in close):
+            return set()
+        return {w for _, _, words in close for w in words if w not in self._frequencies}
 
 
 def _directory(path: Column) -> Column:
@@ -102,20 +143,34 @@ def scanned_licences(files: DataFrame, threshold: float = 0.7) -> DataFrame:
     then the first path.
     """
     ship_package(files.sparkSession)
-    known = {t for _, s in STATEMENTS for t in terms(s)}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                counts.update(known.intersection(_TERM.findall((text.as_py() or "").lower())))
-                counts[""] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["term", "n"])
+    def counted(known: set[str]) -> dict[str, int]:
+        """In how many files each of the words stands; "" counts the files."""
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts: Counter = Counter()
+            for batch in batches:
+                for text in batch["text"]:
+                    counts.update(known.intersection(_TERM.findall((text.as_py() or "").lower())))
+                    counts[""] += 1
+            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["term", "n"])
 
-    totals = files.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n")).collect()
-    frequencies = dict(map(tuple, totals))  # at most one number for each term of the statements
+        totals = files.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n")).collect()
+        return dict.fromkeys(known, 0) | dict(map(tuple, totals))
+
+    frequencies = counted({t for _, s in STATEMENTS for t in terms(s)})
     n_files = frequencies.pop("", 0)
 
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = StatementIndex(n_files, frequencies, threshold)
+        for batch in batches:
+            words = set().union(*(index.uncounted(text.as_py() or "") for text in batch["text"]))
+            yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.string())], ["term"])
+
+    # Only words beside a nearly equal statement are counted as well.
+    if others := {r.term for r in files.select("text").mapInArrow(neighbours, "term string").distinct().collect()}:
+        frequencies = counted(others) | frequencies
+        frequencies.pop("", 0)
+
     @F.udf("licence string, similarity double", useArrow=True)
     def own(text: str | None) -> tuple | None:
         if "index" not in state:

@@ -209,6 +209,18 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got["z/x.py"] == got[None] == (None, None)
 
 
+def test_licences_are_found_among_other_words(spark):
+    # Made-up licence lines.
+    lines = [("MIT", "Copyright (c) 2020 Jane Doe. Released under the MIT License."),
+             ("Apache", "This file is part of Foo, licensed under the Apache License, Version 2.0."),
+             ("MIT", "This project is licensed under the MIT License - see the LICENSE file for details."),
+             ("MIT", "# SPDX-License-Identifier: MIT"), (None, "# SPDX-License-Identifier: ISC"), (None, "see the file for details")]
+    files = [(f"d{i}/x.py", line) for i, (_, line) in enumerate(lines)] + [(f"e/{i}.py", f"the code of part {i}") for i in range(3000)]
+    found = licenses.scanned_licences(spark.createDataFrame(files, "path string, text string"))
+    got = {r.path: r.licence for r in found.where("path LIKE 'd%'").collect()}
+    assert [got[f"d{i}/x.py"] for i in range(len(lines))] == [licence for licence, _ in lines]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert jaccard.similar_groups(none).count() == passages.repeated_passages(none).count() == 0
