@@ -144,6 +144,19 @@ def test_mixing_keeps_every_row(docs, texts):
     assert mixing.mixed_sources(docs.limit(0)).count() == 0
 
 
+def test_small_targets_hold_over_the_whole_stream(spark):
+    docs = spark.range(5004).selectExpr("id AS doc_id", "IF(id < 4, 'b', 'a') AS source")
+    mixed = mixing.mixed_sources(docs, {"a": 0.9996, "b": 0.0004}, size="0", block=1)
+    slots = sorted(r.mix_slot for r in mixed.where("source = 'b'").collect())
+    assert slots[0] < 2500 <= slots[1] < 5000 <= slots[2]
+
+
+def test_many_small_sources_leave_a_large_one_its_share():
+    order = mixing.block_order(np.array([0.5] + [0.5 / 20_000] * 20_000), np.array([20_000] + [1] * 20_000))
+    received = np.cumsum(order == 0)
+    assert np.abs(received - np.arange(1, 40_001) / 2).max() < 1
+
+
 def test_encoder_equals_the_tokenizer():
     from tokenizers import Tokenizer
 
