@@ -66,6 +66,13 @@ def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     return df.checkpoint(eager=eager)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new shared folder and read from there: later readers take only their columns."""
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
     """Hash-partition ``df`` by ``key`` when it has fewer partitions than the cluster has cores.
 
