@@ -107,8 +107,9 @@ def pos_tags(tokens: DataFrame, id_col: str, lexicon: DataFrame | None) -> DataF
 
 
 NOUN_OR_ADJECTIVE = "^[JN]"
-# Letters, digits, inner hyphens and apostrophes, with at least one letter.
-CONTENT_WORD = "^(?=.*[a-z])[a-z0-9]+(?:['-][a-z0-9]+)*$"
+# Letters, digits, inner hyphens and apostrophes, with at least one letter. The repeated group
+# is possessive: otherwise Java's matcher recurses once for each part of a long chain.
+CONTENT_WORD = "^(?=.*[a-z])[a-z0-9]+(?:['-][a-z0-9]+)*+$"
 
 
 def noun_adjective_words(tagged: DataFrame, id_col: str) -> DataFrame:
