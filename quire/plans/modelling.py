@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import analysis, features, ratings, sampling, topics
 from quire.operators.corpus import utc_date
+from quire.operators.nearest import nearest_rows
 from quire.operators.saved_models import decode_terms, model_topics
 from quire.operators.vocabulary import vocabulary_fit
 from quire.plans.corpus import SUBSET_FRACTION, SUBSET_SEED, current, english_documents, lexicon, stop_set
@@ -73,6 +74,14 @@ def product_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.mean_mixture(mixtures, "asin", 5)
 
 
+def product_similar_by_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten products whose reviews have the closest mean topic mixture."""
+    found = nearest_rows(product_topic_profile(spark, data_dir), "asin", "mix", 10)
+    return found.select(
+        F.col("id").alias("asin"), "rank", F.col("similar").alias("similar_asin"), "distance", F.col("vector").alias("mix")
+    )
+
+
 def subset_index(spark: SparkSession, data_dir: str) -> features.Index:
     """The keyed review subset, reduced to current reviews and fully analysed, then indexed."""
     # The keyed sample depends only on review_id, so sampling the current versions

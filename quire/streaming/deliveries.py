@@ -20,6 +20,8 @@ Per batch:
   one row of state is carried (``maxima``): the last arrival time, the largest review
   time before it and the largest of all. Records that share an arrival time are
   therefore judged alike, however the stream is cut into batches.
+* optional ``topics``: the topic mixture of each record's text under a fitted model that
+  stays as it is. It depends on the text alone, so batches and restarts don't matter.
 * optional ``docs`` and ``term_deltas``: the latest bag of each review seen in the
   batch, and the change it makes to document and corpus frequencies, withdrawing the
   counts of the version it supersedes.
@@ -37,6 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quire.operators.analysis import stem_bags
 from quire.operators.corpus import latest_versions, utc_date
 from quire.operators.vocabulary import term_stats
+from quire.sources.topic_models import TopicModel
 from quire.sources import deliveries
 from quire.session import broadcast_if_small
 from quire.sources.json_lines import path_exists
@@ -69,13 +72,16 @@ def read_output(spark: SparkSession, root: str, table: str) -> DataFrame | None:
 class DeliveryBatches:
     """The ``foreachBatch`` function of the delivery stream.
 
-    ``stop_set`` (a stop-word table) turns on the running term frequencies;
-    ``daily_counts`` turns on the per-day on-time and late counts.
+    ``daily_counts`` turns on the per-day on-time and late counts, ``term_counts`` the running
+    term frequencies, and ``topic_model`` the topics of each record. The last two need
+    ``stop_set``, a stop-word table.
     """
 
     root: str
     daily_counts: bool = False
     stop_set: DataFrame | None = None
+    term_counts: bool = False
+    topic_model: TopicModel | None = None
     lateness_seconds: int = LATENESS_SECONDS
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -90,7 +96,10 @@ class DeliveryBatches:
         self._write(deliveries.rejected_lines(parsed), "quarantine", batch_id)
         if self.daily_counts:
             self._daily(spark, records, batch_id)
-        if self.stop_set is not None:
+        if self.topic_model is not None:
+            bags = stem_bags(records, "delivery_seq", "review_text", self.stop_set, keep=("review_id",))
+            self._write(self.topic_model.scored(bags, "delivery_seq", "review_id"), "topics", batch_id)
+        if self.term_counts:
             self._term_deltas(spark, records, batch_id)
         # Keys go last: a batch that fails before this point is replayed in full.
         self._write(parsed.select("file_name", "line_no"), "keys", batch_id)
@@ -192,6 +201,14 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     return out.drop("batch_id")
 
 
+def review_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Number of known terms, likeliest topic and topic mixture of every record so far."""
+    out = read_output(spark, root, "topics")
+    if out is None:
+        return spark.createDataFrame([], "delivery_seq bigint, review_id bigint, n_terms bigint, topic int, mix array<double>")
+    return out.drop("batch_id")
+
+
 def daily_review_counts(spark: SparkSession, root: str) -> DataFrame:
     """Final per-day counts over every processed batch."""
     out = read_output(spark, root, "daily")

@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators import analysis
+from quire.operators import analysis, features, topics
 from quire.sources import deliveries
+from quire.sources.topic_models import TopicModel
 from quire.streaming import deliveries as stream
 
 T0 = dt.datetime(2017, 1, 1)
@@ -84,7 +85,7 @@ def test_daily_counts_match_brute_force(spark, scratch_dir):
 
 def test_term_frequencies_retract_superseded_versions(spark, scratch_dir, small):
     stops = analysis.stop_word_set(spark.read.parquet(os.path.join(small, "stop_words.parquet")))
-    root = run_stream(spark, scratch_dir, lambda r: stream.DeliveryBatches(r, stop_set=stops))
+    root = run_stream(spark, scratch_dir, lambda r: stream.DeliveryBatches(r, stop_set=stops, term_counts=True))
     got = {r["term"]: (r["doc_freq"], r["corpus_freq"]) for r in stream.term_document_frequencies(spark, root).collect()}
     latest = {1: "Dragons and more dragons.", 2: "A quiet murder mystery.", 3: "An old story of castles.",
               4: "Fresh kittens everywhere."}
@@ -99,6 +100,21 @@ def test_term_frequencies_retract_superseded_versions(spark, scratch_dir, small)
     assert "guard" not in got
 
 
+def test_topics_do_not_depend_on_batches(spark, scratch_dir, small):
+    stops = analysis.stop_word_set(spark.read.parquet(os.path.join(small, "stop_words.parquet")))
+    bags = spark.createDataFrame([(i, [["dragon", "castl"], ["murder", "mysteri"]][i % 2] * 9) for i in range(40)], "id long, bow array<string>")
+    index = features.index_corpus(bags, "id")
+    model = TopicModel(topics.lda_fit(index.rows, 2), index.terms, index.idf)
+    root = run_stream(spark, scratch_dir, lambda r: stream.DeliveryBatches(r, stop_set=stops, topic_model=model))
+    got = {r.delivery_seq: r for r in stream.review_topics(spark, root).collect()}
+    records = stream.ingested_records(spark, root)
+    whole = model.scored(analysis.stem_bags(records, "delivery_seq", "review_text", stops), "delivery_seq")
+    want = {r.delivery_seq: r for r in whole.collect()}
+    assert stream.review_topics(spark, root).count() == len(got) and got.keys() == want.keys() == {1, 2, 4, 5, 7}
+    assert all(got[i].mix == pytest.approx(want[i].mix, abs=1e-6) and got[i].n_terms == want[i].n_terms for i in got)
+    assert got[7].n_terms == 0 and got[4].topic != got[2].topic
+
+
 # Made-up records (arrival hour, review day); several arrive at the same time and some arrive out of order.
 TIMED = [(0, 10), (1, 40), (1, 20), (1, 60), (2, 45), (2, 55), (2, 90), (2, 70), (5, 80), (4, 85), (6, 95)]
 
