@@ -41,6 +41,10 @@ SENTENCE_BREAK = (
     "\\s+"
 )
 
+# A word with its final period, as the last of a piece of text.
+_CLOSED_WORD = "(?<![a-z.])([a-z]++(?:\\.[a-z]++)*+)\\.[\"')\\]]{0,2}$"
+_MARK = "\ue000"  # folded text is ASCII and never holds it
+
 # Unicode White_Space, as Java regular expressions name it.
 _WHITE_SPACE_ONLY = "^\\p{IsWhite_Space}*$"
 
@@ -60,9 +64,23 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, "^\\s+|\\s+$", "")
 
 
-def sentences(folded: Column) -> Column:
-    """Ordered, trimmed, non-empty sentences of folded text; empty for NULL or blank text."""
+def _ends_with(piece: Column, words: Iterable[str]) -> Column:
+    """Whether a piece of text ends with one of the lower-case words and its period."""
+    last = F.substring_index(F.translate(F.lower(piece), "\t\n\r\f\v", " " * 5), " ", -1)
+    return F.regexp_extract(last, _CLOSED_WORD, 1).isin(sorted(set(words)))
+
+
+def sentences(folded: Column, abbreviations: Iterable[str] = ()) -> Column:
+    """Ordered, trimmed, non-empty sentences of folded text; empty for NULL or blank text.
+
+    ``abbreviations`` are further words, lower-case and without their final period, whose
+    period does not end a sentence.
+    """
     pieces = F.split(F.coalesce(strip_space(folded), F.lit("")), SENTENCE_BREAK)
+    if abbreviations := list(abbreviations):
+        # All pieces become one text again, in which only those that end a sentence are marked.
+        marked = F.transform(pieces, lambda p: F.concat(p, F.when(_ends_with(p, abbreviations), " ").otherwise(_MARK)))
+        pieces = F.split(F.array_join(marked, ""), _MARK)
     return F.filter(F.transform(pieces, strip_space), lambda s: s != "")
 
 

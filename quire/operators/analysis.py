@@ -15,6 +15,8 @@ Stop words are compared with stems, not with the words before stemming.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,10 +89,10 @@ def token_stems(docs: DataFrame, text_col: str) -> DataFrame:
     return words.select("word", stem_word(F.col("word")).alias("stem"))
 
 
-def sentence_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def sentence_table(docs: DataFrame, id_col: str, text_col: str, abbreviations: Iterable[str] = ()) -> DataFrame:
     """One row per sentence of the folded text: (id, sent_pos, sentence)."""
     ship_package(docs.sparkSession)
-    return docs.select(id_col, F.posexplode(text.sentences(folded(text_col))).alias("sent_pos", "sentence"))
+    return docs.select(id_col, F.posexplode(text.sentences(folded(text_col), abbreviations)).alias("sent_pos", "sentence"))
 
 
 def token_table(sentences: DataFrame, id_col: str) -> DataFrame:
@@ -120,7 +122,8 @@ def noun_adjective_words(tagged: DataFrame, id_col: str) -> DataFrame:
 
 
 def analysed_bags(docs: DataFrame, id_col: str, text_col: str, stop_set: DataFrame,
-                  lexicon: DataFrame | None, keep: tuple[str, ...] = (), stem_stop_words: bool = False) -> DataFrame:
+                  lexicon: DataFrame | None, keep: tuple[str, ...] = (), stem_stop_words: bool = False,
+                  abbreviations: Iterable[str] = ()) -> DataFrame:
     """The full analysis: one bag per document, sentence by sentence in token order.
 
     Documents without sentences or kept tokens keep their row (outer explodes and a
@@ -128,7 +131,7 @@ def analysed_bags(docs: DataFrame, id_col: str, text_col: str, stop_set: DataFra
     """
     ship_package(docs.sparkSession)
     sentences = docs.select(
-        id_col, *keep, F.posexplode_outer(text.sentences(folded(text_col))).alias("sent_pos", "sentence")
+        id_col, *keep, F.posexplode_outer(text.sentences(folded(text_col), abbreviations)).alias("sent_pos", "sentence")
     )
     toks = sentences.select(
         id_col, *keep, "sent_pos",

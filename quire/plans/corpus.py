@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import analysis, corpus, inspect, sampling
+from quire.operators.abbreviations import abbreviations, learned_abbreviations
 from quire.session import new_folder, ship_package, spread
 from quire.sources.deliveries import REVIEW_FIELDS
 from quire.sources.json_lines import read_json_lines, write_json_lines
@@ -96,7 +97,14 @@ def review_ascii_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.sentence_table(current(spark, data_dir, "review_text"), "review_id", "review_text")
+    """Sentences of the current reviews; periods of abbreviations that the reviews teach end none."""
+    latest = current(spark, data_dir, "review_text")
+    return analysis.sentence_table(latest, "review_id", "review_text", learned_abbreviations(latest, "review_text"))
+
+
+def abbreviation_learning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the current reviews whose final period belongs to them."""
+    return abbreviations(current(spark, data_dir, "review_text"), "review_text")
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
