@@ -221,6 +221,16 @@ class PrefixCounter:
         return np.split(found, np.cumsum(lengths)[:-1]) if len(texts) else []
 
 
+_COUNTERS: dict[str, PrefixCounter] = {}
+
+
+def prefix_counter(tokenizer_file: str) -> PrefixCounter:
+    """This process's counter for a tokenizer file. It stays in memory between tasks."""
+    if tokenizer_file not in _COUNTERS:
+        _COUNTERS[tokenizer_file] = PrefixCounter(tokenizer_file)
+    return _COUNTERS[tokenizer_file]
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Return ``(doc_id, n_bytes, n_tokens, prefix_counts)`` for every row of ``docs(doc_id, text)``.
 
@@ -231,7 +241,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, press = PrefixCounter(tokenizer_file), zstandard.ZstdCompressor(level=1)
+        counter, press = prefix_counter(tokenizer_file), zstandard.ZstdCompressor(level=1)
         for batch in batches:
             for part in text_slices(batch["text"], TEXT_BYTES):
                 found = counter.steps(batch["text"][part])
