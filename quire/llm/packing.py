@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quire.llm.ranges import range_of, range_starts
 from quire.llm.runs import run_bounds, whole_runs
 from quire.llm.shingles import text_slices
-from quire.llm.tokens import default_tokenizer, encoder
+from quire.llm.tokens import default_tokenizer, encoder, forget_encoders, id_type
 from quire.session import ship_package
 from quire.sources.tables import read_table
 
@@ -67,7 +67,7 @@ def packed_sequences(
     """
     ship_package(docs.sparkSession)
     octets = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = octets // GROUP_BYTES + 1
+    groups, kind = octets // GROUP_BYTES + 1, id_type(tokenizer_file)
     group = range_of(F.col(order), range_starts(docs, order, groups)) if order else F.pmod(F.xxhash64("doc_id"), F.lit(groups))
     dealt = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), group.cast("long").alias("bin"))
 
@@ -83,11 +83,12 @@ def packed_sequences(
                 )
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, press = encoder(tokenizer_file), zstandard.ZstdDecompressor()
+        forget_encoders()  # all texts are encoded
+        press = zstandard.ZstdDecompressor()
         for table in whole_runs(batches, "bin"):
             bins, doc_ids = table["bin"].to_numpy(), table["doc_id"].to_pylist()
             for first, last in run_bounds(bins):
-                ids = [np.frombuffer(press.decompress(f.as_py()), coder.dtype) for f in table["frame"][first:last]]
+                ids = [np.frombuffer(press.decompress(f.as_py()), kind) for f in table["frame"][first:last]]
                 lengths = np.array([len(x) for x in ids], np.int64)
                 rows = [
                     (doc_ids[first + doc], start, length, len(ids[doc]), (int(bins[first]) << 32) + sequence, offset,

@@ -100,6 +100,17 @@ def encoder(tokenizer_file: str, max_words: int = 1_000_000) -> WordEncoder:
     return _ENCODERS[key]
 
 
+def forget_encoders() -> None:
+    """Free this process's encoders. Workers that run no further tasks would keep them."""
+    _ENCODERS.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def id_type(tokenizer_file: str) -> np.dtype:
+    """The type of the ids that an encoder for the file returns."""
+    return np.dtype(WordEncoder(tokenizer_file, 0).dtype)
+
+
 def default_tokenizer() -> str:
     """The word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
