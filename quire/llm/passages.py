@@ -348,6 +348,8 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         words = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
         kept, at = [], 0
         for start, end in spans:
+            if start >= len(words):  # found in another text with the same doc_id
+                break
             kept.append(text[at : words[start][0]])
             at = words[min(end, len(words)) - 1][1]
         return "".join([*kept, text[at:]])
