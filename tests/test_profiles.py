@@ -5,6 +5,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quire.operators import analysis, corpus, profiles, sketches
 
@@ -99,3 +100,16 @@ def test_sketches_stay_within_their_bounds(bags):
     heavy = {r["term"]: r["approx_count"] for r in sketches.heavy_terms(df, 0.001).collect()}
     assert {t for t, c in total.items() if c >= 0.001 * T} <= set(heavy)
     assert all(total[t] >= 0.0009 * T and abs(c - total[t]) <= 0.0001 * T for t, c in heavy.items())
+
+
+def test_heavy_terms_among_very_many_rare_ones(spark):
+    bags = spark.range(40_000, numPartitions=9).select(F.array(
+        F.concat(F.lit("rare"), "id"), F.concat(F.lit("too"), "id"), F.concat(F.lit("often"), F.col("id") % 300),
+        F.when(F.col("id") % 250 < 1, "edge").otherwise(F.concat(F.lit("x"), "id")),
+    ).alias("bow"))
+    counts = {r.term: r["count"] for r in bags.select(F.explode("bow").alias("term")).groupBy("term").count().collect()}
+    found = {r.term: r.approx_count for r in sketches.heavy_terms(bags, 0.001).collect()}
+    assert {t for t, n in counts.items() if n >= 160} <= set(found)
+    assert all(counts[t] >= 144 and abs(n - counts[t]) <= 16 for t, n in found.items())
+    assert "edge" in found and sketches.heavy_terms(bags.limit(0)).collect() == []
+    assert sketches.heavy_terms(bags.select(F.array().cast("array<string>").alias("bow"))).collect() == []

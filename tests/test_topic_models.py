@@ -13,7 +13,8 @@ from quire.operators import features, topics
 from quire.operators.topic_links import best_pairing, jaccard, linked_topics
 from quire.plans import refresh
 from quire.plans.indexing import review_bags_with, vocabulary_fit
-from quire.sources.topic_models import TopicModel, current_release, load_release, publish_release, write_release
+from quire.sources.releases import current_release, publish_release
+from quire.sources.topic_models import TopicModel, load_release, write_release
 
 
 def test_best_pairing_equals_trying_all_pairings():
