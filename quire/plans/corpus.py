@@ -32,9 +32,12 @@ def current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def received_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Reviews from JSON Lines as they are received, plain or gzipped, under the columns of the reviews table."""
+    """Reviews from JSON Lines as they are received, plain or gzipped, under the columns of the reviews table.
+
+    The corpus may be one gzipped file, which a single task reads; its rows are dealt to all others.
+    """
     schema = ", ".join(f"{name} {kind}" for name, _, kind in REVIEW_FIELDS)
-    return read_json_lines(spark, path, schema).select(*[F.col(name).alias(column) for name, column, _ in REVIEW_FIELDS])
+    return read_json_lines(spark, path, schema, spread_by=REVIEW_FIELDS[0][0]).select(*[F.col(name).alias(column) for name, column, _ in REVIEW_FIELDS])
 
 
 def stop_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,8 +61,8 @@ def index_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indexed_sample_rows(spark: SparkSession, data_dir: str, n: int = 5, order_by: str | None = None) -> DataFrame:
-    """``n`` indexed reviews; with ``order_by`` the first by that column."""
-    return inspect.take_rows(index_reviews(spark, data_dir), n, order_by)
+    """``n`` indexed reviews; with ``order_by`` the first by that column, ties by ``review_id``."""
+    return inspect.take_rows(index_reviews(spark, data_dir), n, order_by, "review_id")
 
 
 def tfidf_keywords_per_review(spark: SparkSession, data_dir: str) -> DataFrame:
