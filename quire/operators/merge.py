@@ -10,7 +10,7 @@ same deliveries yields the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.corpus import REVIEW_COLUMNS, latest_versions
@@ -21,18 +21,47 @@ def delivered_as_reviews(records: DataFrame) -> DataFrame:
     return records.withColumn("ingested_at", F.col("arrived_at"))
 
 
-def merge_reviews(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per review id over both inputs: its latest version, in the review table's columns."""
+VERSION_TIES = ("delivered", "delivery_seq", "review_text", "overall")
+
+
+def _all_versions(stored: DataFrame, records: DataFrame) -> DataFrame:
     rows = stored.select(*REVIEW_COLUMNS, F.lit(0).alias("delivered"), F.lit(None).cast("bigint").alias("delivery_seq"))
     new = delivered_as_reviews(records).select(*REVIEW_COLUMNS, F.lit(1).alias("delivered"), "delivery_seq")
-    both = rows.unionByName(new)
+    return rows.unionByName(new)
+
+
+def merge_reviews(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per review id over both inputs: its latest version, in the review table's columns."""
     merged = latest_versions(
-        both, "review_id", ("ingested_at", "delivered", "delivery_seq", "review_text", "overall"),
+        _all_versions(stored, records), "review_id", ("ingested_at", *VERSION_TIES),
         (*REVIEW_COLUMNS, "delivered", "delivery_seq"),
     )
     return merged.select(*REVIEW_COLUMNS)
 
 
+def version_history(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Every version of every review with the period in which it was current.
+
+    ``valid_from`` is when the version was ingested, ``valid_to`` when the next one was; null means
+    that it still holds. Of versions ingested at the same moment the one that the merge prefers
+    counts, and a version that changes nothing only prolongs the one before it. Rows with
+    ``valid_from <= t`` and a ``valid_to`` that is null or after ``t`` are the corpus as it stood at ``t``.
+    """
+    moment = F.struct("review_id", "ingested_at")
+    versions = latest_versions(
+        _all_versions(stored, records).withColumn("moment", moment), "moment", VERSION_TIES,
+        ("moment", *REVIEW_COLUMNS, "delivered", "delivery_seq"),
+    )
+    content = [c for c in REVIEW_COLUMNS if c not in ("review_id", "ingested_at")]
+    by_time = Window.partitionBy("review_id").orderBy("ingested_at")
+    same = F.struct(*content).eqNullSafe(F.lag(F.struct(*content)).over(by_time))
+    changes = versions.withColumn("same", same).where(~F.col("same"))
+    return changes.select(
+        "review_id", F.row_number().over(by_time).alias("version"), F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(by_time).alias("valid_to"), *content,
+    )
+
+
 def upsert_audit(before: DataFrame, after: DataFrame) -> DataFrame:
     """(review_id, action, old_overall, new_overall, text_changed) for inserted or changed reviews."""
     old = before.select("review_id", F.struct(*REVIEW_COLUMNS).alias("o"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import analysis, corpus, inspect, sampling
 from quire.operators.abbreviations import abbreviations, learned_abbreviations
+from quire.operators.phrases import significant_phrases
 from quire.session import new_folder, ship_package, spread
 from quire.sources.deliveries import REVIEW_FIELDS
 from quire.sources.json_lines import read_json_lines, write_json_lines
@@ -146,6 +147,11 @@ def review_bags(spark: SparkSession, data_dir: str) -> DataFrame:
                                   stop_set(spark, data_dir), lexicon(spark, data_dir))
 
 
+def review_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-word phrases of the current reviews that are far more frequent than chance."""
+    return significant_phrases(current(spark, data_dir, "review_text"), "review_text", stop_set(spark, data_dir))
+
+
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.orphan_products(current(spark, data_dir, "asin"), read_table(spark, data_dir, "products", "asin"))
 

@@ -45,6 +45,11 @@ def merged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_reviews(reviews(spark, data_dir), delivered_records(spark, data_dir))
 
 
+def review_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of the reviews, stored and delivered, with the periods in which they were current."""
+    return merge.version_history(reviews(spark, data_dir), delivered_records(spark, data_dir))
+
+
 def upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.upsert_audit(current(spark, data_dir), merged_reviews(spark, data_dir))
 

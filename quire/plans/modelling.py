@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from quire.operators import analysis, features, ratings, sampling, topics
 from quire.operators.corpus import utc_date
+from quire.operators.genres import predicted_labels
 from quire.operators.nearest import nearest_rows
 from quire.operators.saved_models import decode_terms, model_topics
 from quire.operators.vocabulary import vocabulary_fit
 from quire.plans.corpus import SUBSET_FRACTION, SUBSET_SEED, current, english_documents, lexicon, stop_set
 from quire.plans.indexing import MIN_DF, VOCAB_SIZE, review_bags_with, review_index
 from quire.plans.saved import model_folder_report
-from quire.session import new_folder
+from quire.session import broadcast_if_small, new_folder, stored
 from quire.sources import artifacts
 from quire.sources.json_lines import any_path_matches
+from quire.sources.tables import read_table
 
 TOP_TERMS = 20
 MAX_ITER = 10
@@ -148,6 +150,22 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.predicted_ratings(rated.where(~held_out), rated.where(held_out), "review_id", "overall", VOCAB_SIZE, MIN_DF)
 
 
+def genre_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the genre of unlabelled books, and of a fifth of the labelled ones as a test, from their reviews.
+
+    The genre is the second entry of a book's category path.
+    """
+    bags = stored(review_bags_with(spark, data_dir, "asin"), "review-bags")
+    genres = read_table(spark, data_dir, "products", "asin", "categories").select("asin", F.get("categories", F.lit(1)).alias("genre"))
+    books = stored(bags.select("asin").distinct().join(genres, "asin", "left"), "book-genres")
+    held_out = sampling.key_hash_below(F.col("asin"), 0.2, SEED)
+    taught = F.col("genre").isNotNull() & ~held_out
+    train = bags.join(broadcast_if_small(books.where(taught)), "asin")
+    asked = broadcast_if_small(books.where(~taught))
+    predicted = predicted_labels(train, bags.join(asked, "asin"), "review_id", "asin", "genre", VOCAB_SIZE, MIN_DF)
+    return books.where(~taught).join(predicted, "asin").select("asin", "genre", "predicted")
+
+
 def topic_notebook_k5(spark: SparkSession, data_dir: str) -> DataFrame:
     """One five-topic model of the subset, each topic's 20 heaviest words; nothing is saved."""
     index = subset_index(spark, data_dir)

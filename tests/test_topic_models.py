@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import itertools
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,3 +91,25 @@ def test_refresh_without_deliveries_changes_no_topic(spark, small, scratch_dir,
     records = refresh.delivered_records(spark, small).where(F.lit(False))
     monkeypatch.setattr(refresh, "delivered_records", lambda *_: records)
     assert [r.jaccard for r in refresh.topic_model_refresh(spark, small).collect()] == [1.0] * 5
+
+
+def test_topics_of_the_full_corpus_follow_planted_themes(spark, scratch_dir):
+    # Made-up reviews, each of random nouns from one of three lists.
+    rng = random.Random(2)
+    nouns = [[a + b for a in ("b", "d", "k", "m") for b in (f"{v}{end}" for end in ("lg", "rk", "nd", "mp", "st"))] for v in "aou"]
+    when = datetime.datetime(2016, 1, 1)
+    rows = [(i, " ".join(rng.choices(nouns[i % 3], k=30)), 5.0, when) for i in range(12_000)] + [(12_000, None, 1.0, when)]
+    tables = {
+        "reviews": (rows, "review_id long, review_text string, overall double, ingested_at timestamp"),
+        "stop_words": ([("the", "english")], "word string, list_name string"),
+        "pos_lexicon": ([(w, "NN", 1.0) for words in nouns for w in words], "word string, tag string, weight double"),
+    }
+    for name, (values, schema) in tables.items():
+        spark.createDataFrame(values, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    found = refresh.full_corpus_topics(spark, scratch_dir).collect()
+    assert sorted(r["review_id"] for r in found) == list(range(12_001))
+    assert all(r["n_terms"] == len(r["bow"]) and abs(sum(r["mix"]) - 1) < 1e-6 for r in found)
+    lists = Counter((r["topic"], r["review_id"] % 3) for r in found if r["bow"])
+    for topic in {t for t, _ in lists}:
+        sizes = [lists[topic, i] for i in range(3)]
+        assert max(sizes) >= 0.95 * sum(sizes), lists
