@@ -7,16 +7,19 @@ again, gives all windows, about two for every minimal length. Windows of differe
 documents under the same shingle point to runs that are alike with the probability of
 their Jaccard similarity; over several hash functions hardly any pair is missed.
 
-Each window is paired with the first document that holds its shingle, never with all others,
-so a passage shared by very many documents costs one row for each. The two runs are then
-compared by all their shingles, and only what is really alike is returned.
-
-That first document may hold the shingle in another context. Passages that repeat word for
-word are therefore also looked up as a whole. Whatever two texts share word for word over the
-minimal length, they share its least seed, a run of half that length. Around seeds that occur
-more than once and are not yet part of a find, all runs of the minimal length are hashed, and
-equal ones lead to the first document of all. Passages that are only nearly alike have no such
-second way: they are missed where an earlier document hides them under all hash functions.
+Each window is paired with the first document of its key, never with all others, so a passage
+shared by very many documents costs one row for each. The two runs are then compared by all
+their shingles, and only what is really alike is returned.
+
+A shingle alone would be a poor key: the first document that holds it may hold it in another
+context and hide the ones that share the passage. Every window therefore has two keys, its
+shingle with the least one of the half-length before it, and with that of the half-length after
+it. At least one of the two lies inside the passage, wherever its least shingle is.
+
+Passages that repeat word for word are also looked up as a whole. Whatever two texts share word
+for word over the minimal length, they share its least seed, a run of half that length. Around
+seeds that occur more than once and are not yet part of a find, all runs of the minimal length
+are hashed, and equal ones lead to the first document of all.
 """
 
 from __future__ import annotations
@@ -72,6 +75,19 @@ def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, le
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def context_keys(hashes: np.ndarray, centres: np.ndarray, starts: np.ndarray, stops: np.ndarray, reach: int) -> np.ndarray:
+    """Two keys for each window: its centre with the least hash up to ``reach`` places before and after it."""
+    before = np.full(len(centres), 2**64 - 1, np.uint64)
+    after = before.copy()
+    for step in range(1, reach + 1):
+        inside = centres - step >= starts
+        before[inside] = np.minimum(before[inside], hashes[centres[inside] - step])
+        inside = centres + step < stops
+        after[inside] = np.minimum(after[inside], hashes[centres[inside] + step])
+    own = mixed(hashes[centres])
+    return np.concatenate([mixed(own + before), mixed(own - after)])
+
+
 # Rows on their way to the first document of their key: a window, or a pair that was already
 # found among the texts of one task, with the shift between its runs as its centre.
 ROW = ("key", "doc_id", "centre", "start", "stop", "first_id", "paired")
@@ -110,7 +126,9 @@ def _windows(least: int):
                     centres, starts, stops = compact_windows(hashes, (ends - sizes)[long], ends[long], least)
                     text = np.searchsorted(ends, centres, side="right")
                     base = (ends - sizes)[text]
-                    found.append((hashes[centres].view(np.int64), ids[text], centres - base, starts - base, stops - base))
+                    keys = context_keys(hashes, centres, starts, stops, (least + 1) // 2)
+                    places = (np.tile(x, 2) for x in (ids[text], centres - base, starts - base, stops - base))
+                    found.append((keys.view(np.int64), *places))
                 rows = dict(zip(ROW, map(np.concatenate, zip(*found, strict=True)), strict=False))
                 order = np.lexsort((rows["centre"], rows["doc_id"], rows["key"]))
                 pairs, own = _paired(rows := {k: v[order] for k, v in rows.items()}, least)
@@ -204,8 +222,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) -
     Returns ``(doc_id, first_doc_id, start_word, end_word, similarity)``: words from
     ``start_word`` up to, not including, ``end_word`` of ``doc_id`` are at least ``percent``
     per cent like a passage of ``first_doc_id``, which has a smaller id. Every passage that an
-    earlier document holds word for word is found. Overlapping finds in one document are one row. Documents with fewer
-    words, null texts and rows with a null ``doc_id`` hold no passages.
+    earlier document holds word for word is found. Overlapping finds of one ``doc_id`` and ``first_doc_id`` are
+    one row, and a find inside another one of its document is left out. Documents with fewer words, null texts
+    and rows with a null ``doc_id`` hold no passages. Rows that share a ``doc_id`` count as one document.
     """
     ship_package(docs.sparkSession)
     least = max(1, min_words - WIDTH + 1)
@@ -237,8 +256,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) -
     )
     found = checkpointed(found)
     found = found.unionByName(_equal_passages(texts, found, least))
-    return _merged(found, ["doc_id"], "start_word", "end_word", F.min("first_doc_id").alias("first_doc_id"),
-                   F.max("similarity").alias("similarity")).select(
+    found = _merged(found, ["doc_id", "first_doc_id"], "start_word", "end_word", F.max("similarity").alias("similarity"))
+    before = Window.partitionBy("doc_id").orderBy("start_word", F.desc("end_word"), "first_doc_id")
+    reached = F.max("end_word").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    return found.withColumn("_reached", reached).where("_reached IS NULL OR end_word > _reached").select(
         "doc_id", "first_doc_id", "start_word", "end_word", "similarity"
     )
 
@@ -350,8 +371,8 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         for start, end in spans:
             if start >= len(words):  # found in another text with the same doc_id
                 break
-            kept.append(text[at : words[start][0]])
-            at = words[min(end, len(words)) - 1][1]
+            kept.append(text[at : words[start][0]])  # nothing where two passages overlap
+            at = max(at, words[min(end, len(words)) - 1][1])
         return "".join([*kept, text[at:]])
 
     joined = docs.join(broadcast_if_small(cuts, 200_000), "doc_id", "left")

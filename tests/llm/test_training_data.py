@@ -97,6 +97,35 @@ def test_passage_is_found_though_its_parts_occur_apart_before(spark):
         assert found == {(5, 4, 70, 120), (6, 4, 0, 50)}
 
 
+def test_nearly_alike_passages_are_found_behind_earlier_parts(spark):
+    # Earlier documents hold every ten neighbouring words of the passages, but no passage.
+    rng = random.Random(12)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows, pairs = [], []
+    for _ in range(40):
+        passage = prose(70)
+        changed = [*passage[:35], "other", *passage[36:]]
+        for i in range(0, 60, 10):
+            rows.append([*prose(40), *passage[i : i + 20], *prose(40)])
+            rows.append([*prose(40), *changed[i : i + 20], *prose(40)])
+        pairs.append((len(rows) + 1, len(rows)))
+        rows += [[*prose(30), *passage, *prose(50)], [*prose(60), *changed, *prose(20)]]
+    texts = [(i, " ".join(words)) for i, words in enumerate(rows)]
+    for tasks in (1, 3, 12):
+        docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(tasks)
+        found = {(r.doc_id, r.first_doc_id) for r in passages.repeated_passages(docs).collect()}
+        assert found <= set(pairs) and len(found) >= 0.9 * len(pairs), (tasks, len(found))
+
+
+def test_passages_of_two_documents_stay_apart(spark):
+    rng = random.Random(13)
+    first, second = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(2))
+    docs = spark.createDataFrame([(1, first), (2, second), (3, f"{first} {second} end")], "doc_id long, text string")
+    found = passages.repeated_passages(docs)
+    assert {tuple(r)[:4] for r in found.collect()} == {(3, 1, 0, 60), (3, 2, 60, 120)}
+    assert {r.doc_id: r.text.strip() for r in passages.without_passages(docs, found).collect()} == {1: first, 2: second, 3: "end"}
+
+
 def test_compact_windows_equal_recursion():
     hashes = np.random.default_rng(1).permutation(300).astype(np.uint64) << np.uint64(40)
     want = set()
