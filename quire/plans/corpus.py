@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quire.operators import analysis, corpus, inspect, sampling
 from quire.operators.abbreviations import abbreviations, learned_abbreviations
 from quire.operators.phrases import significant_phrases
+from quire.operators.word_tags import learned_tags
 from quire.session import new_folder, ship_package, spread
 from quire.sources.deliveries import REVIEW_FIELDS
 from quire.sources.json_lines import read_json_lines, write_json_lines
@@ -125,6 +126,11 @@ def noun_adjective_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.noun_adjective_words(review_pos_tags(spark, data_dir), "review_id")
 
 
+def lexicon_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts of speech for the words of the reviews that the lexicon lacks."""
+    return learned_tags(review_sentences(spark, data_dir), lexicon(spark, data_dir))
+
+
 def token_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.token_stems(reviews(spark, data_dir, "review_text"), "review_text")
 
