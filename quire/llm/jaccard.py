@@ -308,10 +308,15 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Keep the document of each group that has the smallest id, with the columns of ``docs``.
 
-    Of rows that share a ``doc_id`` one stays; rows with a null ``doc_id`` all stay.
+    Rows that share a ``doc_id`` and their text count as one document. Where texts of one
+    ``doc_id`` differ, each of them stays: groups name documents by id and cannot tell which of
+    them is the copy. Rows with a null ``doc_id`` all stay.
     """
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
     gone = checkpointed(ids.where("doc_id <> component_id OR rows > 1"))
     others = docs.join(broadcast_if_small(gone.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
-    again = broadcast_if_small(gone.where("doc_id = component_id").select("doc_id"))
-    return others.union(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    again = docs.join(broadcast_if_small(gone.where("rows > 1").select("doc_id")), "doc_id", "left_semi")
+    text = F.struct("text")
+    kept = again.groupBy("doc_id").agg((F.min(text) != F.max(text)).alias("_differ")).join(gone, "doc_id")
+    kept = broadcast_if_small(kept.where("_differ OR doc_id = component_id").select("doc_id"))
+    return others.union(again.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns))

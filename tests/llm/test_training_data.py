@@ -70,6 +70,15 @@ def test_one_row_of_each_group_stays(docs):
     assert kept.columns == docs.columns and len(ids) == len(set(ids)) and 40 not in ids and 3 in ids
 
 
+def test_different_texts_that_share_an_id_stay(spark):
+    rng = random.Random(14)
+    a, b, c = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(3))
+    rows = [(1, a), (2, a), (3, b), (3, c), (3, c), (4, a), (4, a), (5, None), (5, ""), (None, a), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in jaccard.one_of_each_group(docs, jaccard.similar_groups(docs)).collect()]
+    assert Counter(kept) == Counter([(1, a), (3, b), (3, c), (5, None), (5, ""), (None, a), (None, a)])
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(100, 90), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {i: 0 for i in range(31)} | {90: 90, 100: 90}
