@@ -107,3 +107,9 @@ def test_stop_words_compared_as_listed_or_as_stems(spark, small):
     plain = analysis.stem_bags(docs, "doc_id", "text", stops).first()["bow"]
     stemmed = analysis.stem_bags(docs, "doc_id", "text", stops, stem_stop_words=True).first()["bow"]
     assert plain == ["charact"] and stemmed == []
+
+
+def test_only_whole_words_count_as_learned_abbreviations(spark):
+    rows = spark.createDataFrame([('The vol. (approx." She) xapprox. He a.approx. It ran.',)], "t string")
+    found = rows.select(text.sentences(F.col("t"), ["approx"]).alias("s")).first().s
+    assert found == ['The vol. (approx." She) xapprox.', "He a.approx.", "It ran."]
