@@ -110,6 +110,6 @@ def test_stop_words_compared_as_listed_or_as_stems(spark, small):
 
 
 def test_only_whole_words_count_as_learned_abbreviations(spark):
-    rows = spark.createDataFrame([('The vol. (approx." She) xapprox. He a.approx. It ran.',)], "t string")
-    found = rows.select(text.sentences(F.col("t"), ["approx"]).alias("s")).first().s
-    assert found == ['The vol. (approx." She) xapprox.', "He a.approx.", "It ran."]
+    rows = spark.createDataFrame([('The text (publ." She) xpubl. He a.publ. It ran.',)], "t string")
+    found = rows.select(text.sentences(F.col("t"), ["publ"]).alias("s")).first().s
+    assert found == ['The text (publ." She) xpubl.', "He a.publ.", "It ran."]
