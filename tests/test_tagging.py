@@ -83,3 +83,15 @@ def test_full_bags_stay_within_stem_bags(spark, small):
             continue
         assert w in rest, (w, full, plain)
         rest.remove(w)
+
+
+def test_tagging_shuffles_texts_and_not_their_tokens(spark, capsys):
+    docs = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(TAGGED)], "doc_id long, text string")
+    sentences = analysis.sentence_table(docs, "doc_id", "text", clustered=True)
+    tags = analysis.pos_tags(analysis.token_table(sentences, "doc_id"), "doc_id", None)
+    bags = analysis.analysed_bags(docs, "doc_id", "text", spark.createDataFrame([], "word string"), None)
+    for tagged in (tags, bags):
+        tagged.explain()
+        plan = capsys.readouterr().out
+        assert plan.index("Window") < plan.index("Generate")
+        assert "Exchange hashpartitioning" not in plan[: plan.index("Generate")]

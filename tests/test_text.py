@@ -113,3 +113,16 @@ def test_only_whole_words_count_as_learned_abbreviations(spark):
     rows = spark.createDataFrame([('The text (publ." She) xpubl. He a.publ. It ran.',)], "t string")
     found = rows.select(text.sentences(F.col("t"), ["publ"]).alias("s")).first().s
     assert found == ['The text (publ." She) xpubl.', "He a.publ.", "It ran."]
+
+
+def test_tokens_with_and_without_quotes(spark):
+    # Made-up sentences: only some hold a quote or an apostrophe.
+    cases = {
+        "I cannot wait, really -- 1,000 pages (or so).": "I can not wait , really -- 1,000 pages ( or so ) .",
+        'She said "no" and didn\'t go.': "She said `` no '' and did n't go .",
+        "The 'old' map isn't Lee's.": "The ' old ' map is n't Lee 's .",
+        " \t\n\x0b\f\r": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "id int, s string")
+    got = rows.select("id", text.tokens(F.col("s")).alias("t")).orderBy("id").collect()
+    assert [" ".join(r["t"]) for r in got] == list(cases.values())
