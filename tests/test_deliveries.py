@@ -76,6 +76,11 @@ LINES = [
     '{"reviewId": 21, "summary": "]} still text {["}',
     '{"reviewId": 22, "overall": 9, "overall": 3, "style": {"a": 1, "a": 2}}',
     '{"reviewId": 23, "reviewId": null}',
+    '{"reviewId": 24}]',
+    '{"reviewId": 25}, {"a": [1]}',
+    '{"reviewId": 26, "style": {"a": [1, {"b": "}"}]}} "}',
+    '{"reviewId": 27, "style": {"a": [1, {"b": "}"}]}}',
+    '"text" {}',
 ]
 
 
@@ -91,6 +96,13 @@ def test_reasons_match_brute_force_on_crafted_lines(spark):
     assert got == expected
 
 
+def test_lines_are_parsed_once(spark, capsys):
+    parsed = parsed_table(spark, LINES)
+    for found in (deliveries.valid_records(parsed), deliveries.rejected_lines(parsed)):
+        found.explain()
+        assert capsys.readouterr().out.count("parseJson") == 1
+
+
 def test_values_of_good_lines_are_kept_exactly(spark):
     records = deliveries.valid_records(parsed_table(spark, LINES)).collect()
     by_id = {r["review_id"]: r for r in records}
