@@ -35,13 +35,17 @@ def word_contexts(sentences: DataFrame, context_words: int = CONTEXT_WORDS) -> D
     common = split.select(F.explode("words").alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word")
     frequent = [r["word"] for r in common.limit(context_words).collect()]
 
-    def side(mark: str, at):
-        beside = F.when((at >= 0) & (at < F.size("words")), F.get("words", at)).otherwise("")
-        return F.concat(F.lit(mark), F.when((beside == "") | beside.isin(frequent), beside).otherwise("*"))
-
-    used = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.array(side("<", i - 1), side(">", i + 1)).alias("sides")))
-    found = split.select(F.explode(used).alias("u")).where(F.col("u.word").rlike("[a-z]"))
-    return found.select("u.word", F.explode("u.sides").alias("feature")).groupBy("word", "feature").agg(F.count(F.lit(1)).alias("n"))
+    # Each sentence is laid beside itself, moved by one word to either side; its ends have no neighbour.
+    beside = F.transform("words", lambda w: F.when(w.isin(frequent), w).otherwise("*"))
+    end = F.array(F.lit(""))
+    placed = split.select("words", beside.alias("beside")).select(F.explode(F.arrays_zip(
+        "words",
+        F.slice(F.concat(end, "beside"), F.lit(1), F.size("words")).alias("before"),
+        F.concat(F.slice("beside", F.lit(2), F.size("words")), end).alias("after"),
+    )).alias("u"))
+    found = placed.select("u.*").where(F.col("words").rlike("[a-z]"))
+    sides = F.array(F.concat(F.lit("<"), "before"), F.concat(F.lit(">"), "after"))
+    return found.select(F.col("words").alias("word"), F.explode(sides).alias("feature")).groupBy("word", "feature").agg(F.count(F.lit(1)).alias("n"))
 
 
 def learned_tags(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
